@@ -206,3 +206,126 @@ __all__ = [
     "source_conform",
     "typed_lines",
 ]
+
+
+# Reference SQL (DuckDB dialect) of the cleaning rules, over a table named
+# invoice_sheet. Used by the tests as an independent statement of the rules;
+# ``with_clean_lines`` prefixes these CTEs so a query can read clean_lines.
+_WS = r"[\t\n\x0b\f\r \x1c-\x1f\x85\p{Z}]"
+CLEAN_LINES_CTES = rf"""
+stripped AS (
+  SELECT
+    InvoiceNo AS r_inv, StockCode AS r_code, Description AS r_desc, Quantity AS r_qty,
+    InvoiceDate AS r_date, UnitPrice AS r_price, CustomerID AS r_cust, Country AS r_country,
+    regexp_replace(InvoiceNo, '^{_WS}+|{_WS}+$', '', 'g') AS s_inv,
+    regexp_replace(StockCode, '^{_WS}+|{_WS}+$', '', 'g') AS s_code,
+    regexp_replace(regexp_replace(Description, '{_WS}+', ' ', 'g'), '^ | $', '', 'g') AS s_desc,
+    regexp_replace(regexp_replace(Country, '{_WS}+', ' ', 'g'), '^ | $', '', 'g') AS s_country,
+    regexp_replace(Quantity, '^{_WS}+|{_WS}+$', '', 'g') AS s_qty,
+    regexp_replace(InvoiceDate, '^{_WS}+|{_WS}+$', '', 'g') AS s_date,
+    regexp_replace(UnitPrice, '^{_WS}+|{_WS}+$', '', 'g') AS s_price,
+    regexp_replace(CustomerID, '^{_WS}+|{_WS}+$', '', 'g') AS s_cust
+  FROM invoice_sheet
+),
+titled AS (
+  SELECT *,
+    array_to_string(list_transform(regexp_extract_all(s_country, '(\pL+|\PL+)'),
+      lambda p: CASE WHEN regexp_matches(p, '^\pL') THEN upper(substring(p, 1, 1)) || lower(substring(p, 2)) ELSE p END), '') AS t_country
+  FROM stripped
+),
+typed AS (
+  SELECT
+    upper(s_inv) AS invoice_no,
+    nullif(regexp_replace(upper(s_code), '^([0-9]+)\.0$', '\1'), '') AS stock_code,
+    s_desc AS description,
+    CASE WHEN regexp_full_match(s_qty, '[+-]?[0-9]+(\.0+)?')
+         THEN TRY_CAST(regexp_extract(s_qty, '^[+-]?[0-9]+') AS INTEGER) END AS quantity,
+    CASE WHEN regexp_full_match(s_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}})?)?')
+          AND (length(s_date) = 10 OR substring(s_date, 12, 2) < '24')
+         THEN TRY_CAST(s_date AS TIMESTAMP) END AS invoice_at,
+    CASE WHEN regexp_full_match(s_price, '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(s_price AS DECIMAL(18,4)) END AS unit_price_gbp,
+    CASE WHEN regexp_full_match(s_cust, '[+-]?[0-9]+(\.0+)?')
+         THEN TRY_CAST(regexp_extract(s_cust, '^[+-]?[0-9]+') AS BIGINT) END AS customer_id,
+    CASE t_country WHEN 'Eire' THEN 'EIRE' WHEN 'Usa' THEN 'USA' WHEN 'Uae' THEN 'UAE' ELSE t_country END AS country,
+    r_inv, r_code, r_desc, r_qty, r_date, r_price, r_cust, r_country
+  FROM titled
+),
+valid AS (
+  SELECT invoice_no, stock_code, description, quantity, invoice_at, unit_price_gbp, customer_id, country
+  FROM typed
+  WHERE invoice_no IS NOT NULL AND stock_code IS NOT NULL AND quantity IS NOT NULL
+    AND invoice_at IS NOT NULL AND unit_price_gbp IS NOT NULL AND country IS NOT NULL
+),
+deduped AS (SELECT DISTINCT * FROM valid),
+flagged AS (
+  SELECT *, invoice_no LIKE 'C%' AS is_cancelled,
+         quantity < 0 AND NOT invoice_no LIKE 'C%' AS is_return,
+         NOT invoice_no LIKE 'C%' AND quantity <> 0 AND unit_price_gbp > 0 AS revenue_eligible
+  FROM deduped
+),
+priced AS (
+  SELECT *, CAST(CASE WHEN revenue_eligible THEN quantity * unit_price_gbp ELSE 0 END AS DECIMAL(18,4)) AS line_revenue_gbp
+  FROM flagged
+),
+description_votes AS (
+  SELECT stock_code, description, count(*) AS votes FROM priced WHERE description IS NOT NULL GROUP BY ALL
+),
+fills AS (
+  SELECT c.stock_code, coalesce(v.fill, 'Unknown description') AS fill_description
+  FROM (SELECT DISTINCT stock_code FROM priced) c
+  LEFT JOIN (SELECT stock_code, first(description ORDER BY votes DESC, description) AS fill
+             FROM description_votes GROUP BY stock_code) v USING (stock_code)
+),
+clean_lines AS (
+  SELECT p.invoice_no, p.stock_code, coalesce(p.description, f.fill_description) AS description, p.quantity,
+         p.invoice_at, p.unit_price_gbp, p.customer_id, p.country, p.is_cancelled, p.is_return,
+         p.revenue_eligible, p.line_revenue_gbp
+  FROM priced p LEFT JOIN fills f USING (stock_code)
+)"""
+
+
+def with_clean_lines(sql: str) -> str:
+    """Prefix a DuckDB query that reads ``clean_lines`` (and the stage CTEs) with the cleaning CTEs."""
+    return "WITH " + CLEAN_LINES_CTES + ",\n" + sql.strip().removeprefix("WITH").lstrip()
+
+
+CLEAN_LINES_SQL = with_clean_lines("_q AS (SELECT 1) SELECT * FROM clean_lines")
+IMPUTE_DESCRIPTION_SQL = with_clean_lines("_q AS (SELECT 1) SELECT * FROM fills")
+DROP_INCOMPLETE_SQL = with_clean_lines("_q AS (SELECT 1) SELECT * FROM valid")
+DEDUP_LINES_SQL = with_clean_lines("_q AS (SELECT 1) SELECT * FROM deduped")
+FLAG_LINES_SQL = with_clean_lines("_q AS (SELECT 1) SELECT * FROM flagged")
+LINE_REVENUE_SQL = with_clean_lines("_q AS (SELECT 1) SELECT * FROM priced")
+DROPPED_ROWS_SQL = with_clean_lines(
+    """_q AS (SELECT 1)
+SELECT r_inv AS InvoiceNo, r_code AS StockCode, r_desc AS Description, r_qty AS Quantity,
+       r_date AS InvoiceDate, r_price AS UnitPrice, r_cust AS CustomerID, r_country AS Country,
+       concat_ws(',', CASE WHEN invoice_no IS NULL THEN 'invoice_no' END, CASE WHEN stock_code IS NULL THEN 'stock_code' END,
+                 CASE WHEN quantity IS NULL THEN 'quantity' END, CASE WHEN invoice_at IS NULL THEN 'invoice_at' END,
+                 CASE WHEN unit_price_gbp IS NULL THEN 'unit_price_gbp' END, CASE WHEN country IS NULL THEN 'country' END)
+       AS missing_fields
+FROM typed
+WHERE invoice_no IS NULL OR stock_code IS NULL OR quantity IS NULL OR invoice_at IS NULL
+   OR unit_price_gbp IS NULL OR country IS NULL"""
+)
+COERCE_TYPES_SQL = with_clean_lines(
+    """_q AS (SELECT 1)
+SELECT r_qty AS raw_quantity, quantity, r_price AS raw_unit_price, unit_price_gbp,
+       r_cust AS raw_customer_id, customer_id, r_date AS raw_invoice_date, invoice_at
+FROM typed"""
+)
+SOURCE_CONFORM_SQL = """
+SELECT InvoiceNo AS invoice_no, StockCode AS stock_code, Description AS description, Quantity AS quantity,
+       InvoiceDate AS invoice_at, UnitPrice AS unit_price_gbp, CustomerID AS customer_id, Country AS country
+FROM invoice_sheet"""
+NORMALIZE_INVOICE_NO_SQL = with_clean_lines(
+    "_q AS (SELECT 1) SELECT DISTINCT r_inv AS raw_invoice_no, invoice_no FROM typed WHERE r_inv IS NOT NULL"
+)
+NORMALIZE_STOCK_CODE_SQL = with_clean_lines(
+    "_q AS (SELECT 1) SELECT DISTINCT r_code AS raw_stock_code, stock_code FROM typed WHERE r_code IS NOT NULL"
+)
+NORMALIZE_DESCRIPTION_SQL = with_clean_lines(
+    "_q AS (SELECT 1) SELECT DISTINCT r_desc AS raw_description, description FROM typed WHERE r_desc IS NOT NULL"
+)
+NORMALIZE_COUNTRY_SQL = with_clean_lines(
+    "_q AS (SELECT 1) SELECT DISTINCT r_country AS raw_country, country FROM typed WHERE r_country IS NOT NULL"
+)
