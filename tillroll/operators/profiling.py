@@ -94,3 +94,38 @@ def country_line_counts(lines: DataFrame, n: int = 10) -> DataFrame:
         .orderBy(F.desc("line_count"), "country")
         .limit(n)
     )
+
+
+# Reference SQL (DuckDB dialect) for the tests, reading clean_lines.
+def _clean_sql(body: str) -> str:
+    from tillroll.operators.cleaning import with_clean_lines
+
+    return with_clean_lines("_q AS (SELECT 1)\n" + body)
+
+
+NULL_PROFILE_SQL = _clean_sql(
+    "SELECT column_name, null_count FROM (UNPIVOT (SELECT "
+    + ", ".join(
+        f"count(*) FILTER (WHERE {c} IS NULL) AS {c}"
+        for c in [
+            "invoice_no", "stock_code", "description", "quantity", "invoice_at", "unit_price_gbp", "customer_id",
+            "country", "is_cancelled", "is_return", "revenue_eligible", "line_revenue_gbp",
+        ]
+    )
+    + " FROM clean_lines) ON COLUMNS(*) INTO NAME column_name VALUE null_count)"
+)
+NUMERIC_PROFILE_SQL = _clean_sql(
+    "\nUNION ALL ".join(
+        f"""SELECT '{m}' AS measure, count({m}) AS count, avg(CAST({m} AS DOUBLE)) AS mean,
+       stddev_samp(CAST({m} AS DOUBLE)) AS std, CAST(min({m}) AS DOUBLE) AS min,
+       quantile_cont(CAST({m} AS DOUBLE), 0.5) AS p50, quantile_cont(CAST({m} AS DOUBLE), 0.9) AS p90,
+       quantile_cont(CAST({m} AS DOUBLE), 0.99) AS p99, CAST(max({m}) AS DOUBLE) AS max FROM clean_lines"""
+        for m in NUMERIC_MEASURES
+    )
+)
+FLAG_BREAKDOWN_SQL = _clean_sql(
+    "SELECT is_cancelled, is_return, revenue_eligible, count(*) AS line_count FROM clean_lines GROUP BY ALL"
+)
+COUNTRY_LINE_COUNTS_SQL = _clean_sql(
+    "SELECT country, count(*) AS line_count FROM clean_lines GROUP BY country ORDER BY line_count DESC, country LIMIT 10"
+)

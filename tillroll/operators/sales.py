@@ -115,7 +115,7 @@ def order_value_stats(sales: DataFrame, orders: DataFrame | None = None) -> Data
     revenue = sales.agg(money_sum("line_revenue_gbp").alias("revenue_gbp"))
     median = percentile_bounds(orders, "net_revenue_gbp", [0.5]).select(
         F.col("n").alias("orders"),
-        ((F.col("lo0") + F.col("hi0")) / 2).alias("_median"),
+        F.when(F.col("frac0") == 0, F.col("lo0")).otherwise((F.col("lo0") + F.col("hi0")) / 2).alias("_median"),
     )
     return F.broadcast(revenue).crossJoin(F.broadcast(median)).select(
         F.coalesce("revenue_gbp", F.lit(0).cast("decimal(28,4)")).alias("revenue_gbp"),
@@ -175,3 +175,84 @@ def top_countries(country: DataFrame, n: int = 10) -> DataFrame:
 def latest_months(monthly: DataFrame, n: int = 5) -> DataFrame:
     """The n most recent months, oldest first."""
     return monthly.orderBy(F.desc("month")).limit(n).orderBy("month")
+
+
+# Reference SQL (DuckDB dialect) for the tests; each reads clean_lines through
+# ``cleaning.with_clean_lines``.
+SALES_CTES = """
+sales AS (
+  SELECT *, CAST(date_trunc('month', invoice_at) AS DATE) AS month, quantity > 0 AS is_purchase
+  FROM clean_lines WHERE revenue_eligible
+),
+orders AS (
+  SELECT invoice_no, min(invoice_at) FILTER (WHERE is_purchase) AS order_date,
+         (min({'a': invoice_at, 'c': customer_id}) FILTER (WHERE is_purchase AND customer_id IS NOT NULL)).c AS customer_id,
+         CAST(sum(line_revenue_gbp) AS DECIMAL(28,4)) AS net_revenue_gbp
+  FROM sales GROUP BY invoice_no HAVING bool_or(is_purchase)
+),
+monthly AS (
+  SELECT m.month, CAST(m.revenue_gbp AS DECIMAL(28,4)) AS revenue_gbp, m.line_count,
+         coalesce(o.n, 0) AS order_count,
+         CAST(m.revenue_gbp AS DOUBLE) / nullif(coalesce(o.n, 0), 0) AS average_order_value_gbp
+  FROM (SELECT month, sum(line_revenue_gbp) AS revenue_gbp, count(*) AS line_count FROM sales GROUP BY month) m
+  LEFT JOIN (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS n FROM orders GROUP BY 1) o
+  USING (month)
+),
+products AS (
+  SELECT stock_code AS product_code, description, CAST(sum(line_revenue_gbp) AS DECIMAL(28,4)) AS revenue_gbp,
+         CAST(sum(quantity) AS BIGINT) AS quantity_net,
+         count(DISTINCT invoice_no) FILTER (WHERE is_purchase) AS invoice_count
+  FROM sales GROUP BY ALL
+),
+countries AS (
+  SELECT country, CAST(sum(line_revenue_gbp) AS DECIMAL(28,4)) AS revenue_gbp,
+         count(DISTINCT invoice_no) FILTER (WHERE is_purchase) AS invoice_count,
+         count(DISTINCT customer_id) FILTER (WHERE is_purchase) AS customer_count
+  FROM sales GROUP BY ALL
+),
+purchasers AS (
+  SELECT customer_id, count(DISTINCT invoice_no) AS n FROM sales
+  WHERE is_purchase AND customer_id IS NOT NULL GROUP BY customer_id
+)"""
+
+
+def _sales_sql(select: str) -> str:
+    from tillroll.operators.cleaning import with_clean_lines
+
+    return with_clean_lines(SALES_CTES + "\n" + select)
+
+
+ELIGIBLE_SALES_SQL = _sales_sql("SELECT * FROM sales")
+INVOICE_ROLLUP_SQL = _sales_sql("SELECT * FROM orders")
+MONTHLY_KPIS_SQL = _sales_sql("SELECT * FROM monthly")
+PRODUCT_PERFORMANCE_SQL = _sales_sql("SELECT * FROM products")
+COUNTRY_PERFORMANCE_SQL = _sales_sql("SELECT * FROM countries")
+REPEAT_CUSTOMER_STATS_SQL = _sales_sql(
+    """SELECT count(*) AS identified_purchasing_customers, count(*) FILTER (WHERE n >= 2) AS repeat_customers,
+       CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / nullif(count(*), 0) AS repeat_customer_share
+FROM purchasers"""
+)
+ORDER_VALUE_STATS_SQL = _sales_sql(
+    """SELECT CAST(coalesce((SELECT sum(line_revenue_gbp) FROM sales), 0) AS DECIMAL(28,4)) AS revenue_gbp,
+       (SELECT count(*) FROM orders) AS orders,
+       (SELECT CAST(sum(line_revenue_gbp) AS DOUBLE) FROM sales) / nullif((SELECT count(*) FROM orders), 0)
+         AS average_order_value_gbp,
+       (SELECT median(CAST(net_revenue_gbp AS DOUBLE)) FROM orders) AS median_order_net_revenue_gbp"""
+)
+TOP_PRODUCTS_SQL = _sales_sql("SELECT * FROM products ORDER BY revenue_gbp DESC, product_code, description LIMIT 10")
+TOP_COUNTRIES_SQL = _sales_sql("SELECT * FROM countries ORDER BY revenue_gbp DESC, country LIMIT 10")
+LATEST_MONTHS_SQL = _sales_sql("SELECT * FROM (SELECT * FROM monthly ORDER BY month DESC LIMIT 5) ORDER BY month")
+REVENUE_LEADERS_SQL = _sales_sql(
+    """SELECT c.country AS top_country, c.revenue_gbp AS top_country_revenue_gbp,
+       CAST(c.revenue_gbp AS DOUBLE) / nullif(CAST((SELECT sum(revenue_gbp) FROM countries) AS DOUBLE), 0)
+         AS top_country_revenue_share,
+       p.product_code AS top_stock_code, p.description AS top_stock_code_description,
+       p.revenue_gbp AS top_stock_code_revenue_gbp,
+       h.month AS highest_revenue_month, h.revenue_gbp AS highest_month_revenue_gbp,
+       l.month AS lowest_revenue_month, l.revenue_gbp AS lowest_month_revenue_gbp
+FROM (SELECT 1) one
+LEFT JOIN (SELECT * FROM countries ORDER BY revenue_gbp DESC, country LIMIT 1) c ON true
+LEFT JOIN (SELECT * FROM products ORDER BY revenue_gbp DESC, product_code, description LIMIT 1) p ON true
+LEFT JOIN (SELECT * FROM monthly ORDER BY revenue_gbp DESC, month LIMIT 1) h ON true
+LEFT JOIN (SELECT * FROM monthly ORDER BY revenue_gbp, month LIMIT 1) l ON true"""
+)
