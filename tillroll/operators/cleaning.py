@@ -97,6 +97,18 @@ def dedup_lines(valid: DataFrame) -> DataFrame:
     return valid.select(*LINE_COLUMNS).dropDuplicates()
 
 
+def complete_unique_lines(typed: DataFrame) -> DataFrame:
+    """drop_incomplete then dedup_lines, fused into one aggregate.
+
+    Completeness is a function of the grouped columns, so it is carried through
+    the aggregate and filtered on its result. A filter on the grouping columns
+    would be pushed below the shuffle into the scan, where the text rules run
+    before the rows are spread across tasks.
+    """
+    flagged = typed.select(*LINE_COLUMNS, _complete().alias("_complete"))
+    return flagged.groupBy(*LINE_COLUMNS).agg(F.max("_complete").alias("_complete")).where("_complete").drop("_complete")
+
+
 def flag_lines(unique: DataFrame) -> DataFrame:
     """Add is_cancelled, is_return and revenue_eligible; no row is removed."""
     cancelled = F.col("invoice_no").startswith("C")
@@ -120,10 +132,13 @@ def most_frequent(lines: DataFrame, key: str, value: str, out: str) -> DataFrame
 
     A two-level aggregate (count per pair, then the best pair per key): both
     levels combine map-side, so a key on a third of all rows costs no more than
-    its number of distinct values.
+    its number of distinct values. Keys whose values are all null get a null.
+    No filter is applied before the first level, so the input's own shuffle
+    can be reused by other consumers of the same lines.
     """
-    votes = lines.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_votes"))
-    best = votes.groupBy(key).agg(F.min(F.struct(F.negative("_votes").alias("v"), F.col(value).alias("d"))).alias("_b"))
+    votes = lines.groupBy(key, value).agg(F.count(F.lit(1)).alias("_votes"))
+    ranked = F.when(F.col(value).isNotNull(), F.struct(F.negative("_votes").alias("v"), F.col(value).alias("d")))
+    best = votes.groupBy(key).agg(F.min(ranked).alias("_b"))
     return best.select(key, F.col("_b.d").alias(out))
 
 
@@ -133,33 +148,27 @@ def impute_description(priced: DataFrame) -> DataFrame:
     The code's most frequent non-null description over all deduplicated lines
     (cancellations and returns vote too), else 'Unknown description'.
     """
-    codes = priced.select("stock_code").distinct()
     modes = most_frequent(priced, "stock_code", "description", "fill_description")
-    return codes.join(modes, "stock_code", "left").select(
-        "stock_code", F.coalesce("fill_description", F.lit(UNKNOWN_DESCRIPTION)).alias("fill_description")
-    )
+    return modes.select("stock_code", F.coalesce("fill_description", F.lit(UNKNOWN_DESCRIPTION)).alias("fill_description"))
 
 
 def fill_descriptions(priced: DataFrame) -> DataFrame:
     """Replace each null description by its code's fill value; others are untouched.
 
-    Only rows with a null description meet the join, so the bulk of the lines is
-    never shuffled for it; the fill table has one row per code.
+    The fill table has one row per stock code; adaptive execution broadcasts it
+    when its measured size allows and otherwise splits skewed codes.
     """
     fills = impute_description(priced)
-    present = priced.where(F.col("description").isNotNull())
-    absent = (
-        priced.where(F.col("description").isNull())
-        .join(fills, "stock_code", "left")
-        .withColumn("description", F.coalesce("fill_description", F.lit(UNKNOWN_DESCRIPTION)))
+    return (
+        priced.join(fills, "stock_code", "left")
+        .withColumn("description", F.coalesce("description", "fill_description"))
         .select(*CLEAN_COLUMNS)
     )
-    return present.select(*CLEAN_COLUMNS).unionByName(absent)
 
 
 def priced_lines(raw: DataFrame) -> DataFrame:
     """Conform, normalise, parse, drop incomplete, deduplicate, flag and price."""
-    return line_revenue(flag_lines(dedup_lines(drop_incomplete(typed_lines(raw)))))
+    return line_revenue(flag_lines(complete_unique_lines(typed_lines(raw))))
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:

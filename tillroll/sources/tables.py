@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.schemas import RAW_SHEET
 
@@ -37,5 +38,8 @@ def spread(df: DataFrame) -> DataFrame:
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
+        # The always-true random filter is a planning barrier: Catalyst does not
+        # push deterministic filters past a nondeterministic one, so row-wise
+        # rules above stay on the spread side of the shuffle.
+        return df.repartition(parallelism).where(F.rand(0) >= 0)
     return df
