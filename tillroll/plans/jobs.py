@@ -12,6 +12,14 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import normalize_country, normalize_description, normalize_invoice_no, normalize_stock_code
 from tillroll.operators import cleaning, customers, dashboard, profiling, quality, sales, star, summary, warehouse
+from tillroll.plans.batch import (
+    csv_export,
+    csv_scan,
+    quality_gated_publish,
+    retail_batch_run,
+    star_publish,
+    warehouse_sql_report,
+)
 from tillroll.sources.tables import read_raw_sheet, read_warehouse
 
 
@@ -294,3 +302,7 @@ def product_country_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_country_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.monthly_country_kpis(_lines(spark, tables_dir))
+
+
+# The end-to-end jobs live in tillroll.plans.batch and are re-exported here.
+END_TO_END = [csv_export, csv_scan, quality_gated_publish, retail_batch_run, star_publish, warehouse_sql_report]
