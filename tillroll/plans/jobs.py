@@ -306,3 +306,11 @@ def monthly_country_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # The end-to-end jobs live in tillroll.plans.batch and are re-exported here.
 END_TO_END = [csv_export, csv_scan, quality_gated_publish, retail_batch_run, star_publish, warehouse_sql_report]
+
+
+def workbook_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode the dataset's spreadsheet exports into raw invoice-line rows."""
+    from tillroll.sources.tables import read_table
+    from tillroll.sources.workbook import workbook_rows
+
+    return workbook_rows(read_table(spark, tables_dir, "workbook_files"))
