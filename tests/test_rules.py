@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll import functions as tf
-from tillroll.operators import cleaning, customers, quality, sales, star, warehouse
+from tillroll.operators import cleaning, customers, quality, sales, star, summary, warehouse
 from tillroll.operators.ranking import dense_line_numbers, exact_percentiles
 from tillroll.schemas import CLEAN_LINE, RAW_SHEET
 
@@ -27,24 +27,26 @@ def lines(spark, rows):
     return spark.createDataFrame(typed, CLEAN_LINE)
 
 
+# Made-up till rows: padding, an exact copy, a cancellation, a return and a free gift.
 CLEANING_SHEET = [
-    (" 10001 ", "00123", "  RED   MUG ", "2", "2011-01-01", "3.5", "101", " united kingdom "),
-    (" 10001 ", "00123", "  RED   MUG ", "2", "2011-01-01", "3.5", "101", " united kingdom "),
-    ("C10002", "00123", None, "-2", "2011-01-02", "3.5", None, "United Kingdom"),
-    ("10003", "00456", "Blue cup", "-1", "2011-01-03", "4.0", "202", "France"),
-    ("10004", "00456", "Blue cup", "1", "2011-01-04", "0.0", None, "France"),
+    ("554210", "70231.0", "PAPER  LANTERN", "6", "2021-06-14 09:15:00", "1.25", "14007.0", " france"),
+    ("554210 ", "70231", " PAPER LANTERN", "6.0", "2021-06-14 09:15:00", "1.250", "14007", "France"),
+    ("c554388", "70231", None, "-4", "2021-06-15 10:00:00", "1.25", "14007", "France"),
+    ("554391", "81b", "Tin star", "-3", "2021-06-16 11:30:00", "0.80", None, "eire"),
+    ("554400", "81B", None, "9", "2021-06-17 12:45:00", "0", "", "EIRE"),
+    ("554401", "81B", "Tin star", "n/a", "2021-06-17 12:45:00", "0.80", "", "EIRE"),
 ]
 
 
 def test_cleaning_flags_and_fills(spark):
     out = {r.invoice_no: r for r in cleaning.clean_lines(raw(spark, CLEANING_SHEET)).collect()}
-    assert len(out) == 4
-    assert out["10001"].stock_code == "00123" and out["10001"].country == "United Kingdom"
-    assert out["10001"].description == "RED MUG" and out["10001"].line_revenue_gbp == Decimal("7.0000")
-    assert out["C10002"].is_cancelled and out["C10002"].description == "RED MUG"
-    assert out["10003"].is_return and out["10003"].line_revenue_gbp == Decimal("-4.0000")
-    assert not out["10004"].revenue_eligible and out["10004"].line_revenue_gbp == 0
-    assert sum(r.customer_id is None for r in out.values()) == 2
+    assert sorted(out) == ["554210", "554391", "554400", "C554388"]
+    sold, cancelled, returned, gift = (out[i] for i in ("554210", "C554388", "554391", "554400"))
+    assert (sold.stock_code, sold.country, sold.customer_id) == ("70231", "France", 14007)
+    assert sold.description == "PAPER LANTERN" and sold.line_revenue_gbp == Decimal("7.5")
+    assert cancelled.is_cancelled and cancelled.description == "PAPER LANTERN" and cancelled.line_revenue_gbp == 0
+    assert returned.is_return and returned.stock_code == "81B" and returned.line_revenue_gbp == Decimal("-2.4")
+    assert not gift.revenue_eligible and gift.description == "Tin star" and gift.country == "EIRE"
 
 
 def test_missing_source_columns_are_named_in_order(spark):
@@ -106,49 +108,66 @@ def test_timestamp_parsing(spark, value, expected):
     assert (got.isoformat() if got else None) == expected
 
 
-# Metrics trust stored flags: invoices C and D contradict the prefix rule on purpose.
-TRUSTED_FLAG_LINES = [
-    ("A", "MUG", "Mug", 2, "2011-01-01", 10, 101, "UK", False, False, True, 20),
-    ("A", "MUG", "Mug", -1, "2011-01-01", 10, 101, "UK", False, True, True, -10),
-    ("B", "MUG", "Mug", 2, "2011-02-01", 5, 101, "UK", False, False, True, 10),
-    ("C", "CUP", "Cup", 3, "2011-03-01", 5, 202, "France", False, False, True, 15),
-    ("D", "CUP", "Cup", 5, "2011-04-01", 4, 303, "France", True, False, False, 0),
-    ("E", "RETURN", "Return item", -2, "2011-05-01", 3, 404, "Spain", False, True, True, -6),
+# Made-up clean lines. Metrics trust the stored flags: invoice 904 is marked cancelled without the prefix.
+MARKET_LINES = [
+    ("901", "KITE", "Kite", 3, "2021-04-10", 8, 71, "Norway", False, False, True, 24),
+    ("901", "BELL", "Bell", 10, "2021-04-10", 2, 71, "Norway", False, False, True, 20),
+    ("902", "KITE", "Kite", 1, "2021-05-02", 8, 71, "Norway", False, False, True, 8),
+    ("903", "BELL", "Bell", 6, "2021-05-20", 2, 72, "Malta", False, False, True, 12),
+    ("904", "KITE", "Kite", 9, "2021-06-01", 8, 73, "Malta", True, False, False, 0),
+    ("905", "BELL", "Bell", -5, "2021-07-01", 2, 74, "Chile", False, True, True, -10),
 ]
 
 
 def test_returns_and_cancellations(spark):
-    df = lines(spark, TRUSTED_FLAG_LINES)
+    df = lines(spark, MARKET_LINES)
     eligible = sales.eligible_sales(df)
     stats = sales.order_value_stats(eligible).first()
-    assert stats.revenue_gbp == Decimal("29.0000") and stats.orders == 3
-    assert round(stats.average_order_value_gbp, 2) == 9.67 and stats.median_order_net_revenue_gbp == 10
+    assert stats.revenue_gbp == 54 and stats.orders == 3 and stats.average_order_value_gbp == pytest.approx(18)
+    assert stats.median_order_net_revenue_gbp == 12
     repeat = sales.repeat_customer_stats(eligible).first()
     assert (repeat.identified_purchasing_customers, repeat.repeat_customers, repeat.repeat_customer_share) == (2, 1, 0.5)
-    products = {r.product_code: r for r in sales.product_performance(eligible).collect()}
-    assert products["MUG"].revenue_gbp == 20 and products["MUG"].invoice_count == 2
-    assert products["RETURN"].invoice_count == 0
-    countries = {r.country: r for r in sales.country_performance(eligible).collect()}
-    assert countries["UK"].customer_count == 1 and countries["Spain"].customer_count == 0
-    months = {r.month.isoformat(): r for r in sales.monthly_kpis(eligible).collect()}
-    assert "2011-04-01" not in months and months["2011-05-01"].order_count == 0
-    assert months["2011-05-01"].average_order_value_gbp is None
+    products = {r.product_code: (r.revenue_gbp, r.invoice_count) for r in sales.product_performance(eligible).collect()}
+    assert products == {"KITE": (32, 2), "BELL": (22, 2)}
+    countries = {r.country: r.customer_count for r in sales.country_performance(eligible).collect()}
+    assert countries == {"Norway": 1, "Malta": 1, "Chile": 0}
+    months = {r.month.isoformat(): r.order_count for r in sales.monthly_kpis(eligible).collect()}
+    assert months == {"2021-04-01": 1, "2021-05-01": 2, "2021-07-01": 0}
+
+
+def test_integrity_checks_count_known_faults(spark):
+    df = lines(spark, MARKET_LINES)
+    fact = star.fact_sales_line(df)
+    bell_only = star.dim_product(df).where("product_code = 'BELL'")
+    found = quality.integrity_checks(fact, bell_only, star.dim_date(df).where("month != 7")).collect()
+    assert {r.check_name: r.issue_count for r in found if r.issue_count} == {
+        "fact_rows": 6,
+        "cancellation_flag_mismatch": 1,
+        "orphan_product_dimension": 3,
+        "orphan_date_dimension": 1,
+    }
+
+
+def test_warehouse_analyses(spark):
+    df = lines(spark, MARKET_LINES)
     fact = star.fact_sales_line(df)
-    checks = {r.check_name: r.issue_count for r in quality.integrity_checks(fact, star.dim_product(df), star.dim_date(df)).collect()}
-    assert checks["cancellation_flag_mismatch"] == 2 and checks["revenue_flag_mismatch"] == 0
+    overview = warehouse.kpi_overview(fact).first()
+    assert overview.net_revenue_gbp == 54
+    shares = {r.country: r.asDict() for r in warehouse.country_sales(fact).collect()}
+    assert shares["Norway"]["revenue_gbp"] == 52
 
 
 def test_rfm_scores_and_segments(spark):
-    rows = [
-        ("10001", "00123", "Red mug", 2, "2011-01-01", 3.5, 101, "United Kingdom", False, False, True, 7.0),
-        ("10001", "00123", "Red mug", 1, "2011-01-01", 3.5, 101, "United Kingdom", False, False, True, 3.5),
-        ("10002", "00456", "Blue cup", 1, "2011-02-01", 4.0, 202, "France", False, False, True, 4.0),
-        ("C10003", "00456", "Blue cup", -1, "2011-02-02", 4.0, None, "United Kingdom", True, False, False, 0),
-    ]
-    rfm = {r.customer_id: r for r in customers.customer_rfm(lines(spark, rows)).collect()}
-    assert rfm[101].rfm_score == "134" and rfm[101].segment == "At risk" and rfm[101].recency_days == 33
-    assert rfm[202].rfm_score == "332" and rfm[202].segment == "Loyal"
-    assert rfm[101].snapshot_date == "2011-02-03" and rfm[101].monetary_gbp == Decimal("10.5000")
+    rfm = {r.customer_id: r for r in customers.customer_rfm(lines(spark, MARKET_LINES)).collect()}
+    assert sorted(rfm) == [71, 72] and rfm[71].snapshot_date == "2021-07-02"
+    assert (rfm[71].recency_days, rfm[71].frequency, rfm[71].monetary_gbp) == (61, 2, 52)
+    assert (rfm[72].recency_days, rfm[72].frequency, rfm[72].monetary_gbp) == (43, 1, 12)
+
+
+@pytest.mark.parametrize("part,whole,share", [("0.1234", "1", "0.1234"), ("12344.9960", "100000", "0.1234"), ("1", "0", None), ("-5", "100000", "-0.0001")])
+def test_shares_are_rounded_once(spark, part, whole, share):
+    got = spark.range(1).select(summary._share(F.lit(Decimal(part)), F.lit(Decimal(whole)))).first()[0]
+    assert got == (None if share is None else Decimal(share))
 
 
 @pytest.mark.parametrize("values,scores", [([1, 2, 3, 4], [1, 2, 3, 4]), ([5, 5, 5, 5], [3, 3, 3, 3]), ([7], [4])])

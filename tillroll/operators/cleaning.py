@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import functions as tf
-from tillroll.schemas import CLEAN_COLUMNS, LINE_COLUMNS, RAW_COLUMNS, REQUIRED_COLUMNS, SOURCE_COLUMNS
+from tillroll.schemas import CLEAN_COLUMNS, LINE_COLUMNS, RAW_COLUMNS, REQUIRED_COLUMNS, SOURCE_COLUMNS, require_source_columns
 
 UNKNOWN_DESCRIPTION = "Unknown description"
 
@@ -23,9 +23,7 @@ def source_conform(raw: DataFrame) -> DataFrame:
     Raises ``ValueError`` naming every missing column in sorted order. Extra
     source columns pass through unchanged after the eight.
     """
-    missing = sorted(set(SOURCE_COLUMNS) - set(raw.columns))
-    if missing:
-        raise ValueError("Source sheet is missing columns: " + ", ".join(missing))
+    require_source_columns(raw)
     extras = [c for c in raw.columns if c not in SOURCE_COLUMNS]
     return raw.select(*[F.col(src).alias(dst) for src, dst in SOURCE_COLUMNS.items()], *extras)
 
@@ -158,9 +156,10 @@ def fill_descriptions(priced: DataFrame) -> DataFrame:
     The fill table has one row per stock code; adaptive execution broadcasts it
     when its measured size allows and otherwise splits skewed codes.
     """
-    fills = impute_description(priced)
+    fills = impute_description(priced).withColumnRenamed("stock_code", "fill_code")
+    # A null-safe key adds no filter to one side alone, so both sides share one shuffle of the lines.
     return (
-        priced.join(fills, "stock_code", "left")
+        priced.join(fills, F.col("stock_code").eqNullSafe(F.col("fill_code")), "left")
         .withColumn("description", F.coalesce("description", "fill_description"))
         .select(*CLEAN_COLUMNS)
     )
@@ -176,13 +175,6 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     return fill_descriptions(priced_lines(raw)).select(*CLEAN_COLUMNS)
 
 
-def raw_values_with_rule(raw: DataFrame, column: str, rule) -> DataFrame:
-    """One row per distinct non-null raw value of ``column`` beside its normalised form."""
-    return raw.select(column).where(F.col(column).isNotNull()).distinct().select(
-        F.col(column).alias("raw"), rule(column).alias("value")
-    )
-
-
 def coerced_values(raw: DataFrame) -> DataFrame:
     """Each raw row's four parsed values beside their raw text."""
     return raw.select(

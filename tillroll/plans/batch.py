@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, customers, quality, sales, star, summary, warehouse
-from tillroll.runtime import new_run_id, output_root
+from tillroll.runtime import materialize, new_run_id, output_root
 from tillroll.schemas import CLEAN_LINE
 from tillroll.sources import catalog, files
 from tillroll.sources.tables import read_raw_sheet, read_warehouse, table_path
@@ -36,7 +36,8 @@ def _require_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = table_path(tables_dir, "invoice_sheet")
     try:
         raw = read_raw_sheet(spark, tables_dir)
-        raw.schema  # resolves the files now
+    except ValueError:
+        raise
     except Exception as exc:
         raise FileNotFoundError(f"raw invoice sheet not readable at {path}") from exc
     return raw
@@ -97,7 +98,9 @@ def retail_batch_run(spark: SparkSession, tables_dir: str, out_root: str | None
         files.write_csv(tables[name], f"{run}/{name}")
     summary_row = summary.analysis_summary(lines, spark.read.options(**files.CSV_OPTIONS).schema(tables["customer_rfm"].schema).csv(f"{run}/customer_rfm"))
     files.write_json_report(summary_row, f"{run}/analysis_summary")
-    report = quality.quality_report(raw, lines, spark.read.json(f"{run}/analysis_summary"))
+    stored_summary = files.read_json_report(spark, f"{run}/analysis_summary", summary_row.schema)
+    report = quality.quality_report(raw, lines, stored_summary)
+    cleaning.dropped_rows(raw).write.parquet(f"{run}/_dropped_rows")
     files.write_json_report(report, f"{run}/data_quality")
     files.record_run(spark, root, run_id, CSV_TABLES + REPORTS)
     return _counts(spark, run, CSV_TABLES, "csv", "output_name").unionByName(
@@ -105,6 +108,44 @@ def retail_batch_run(spark: SparkSession, tables_dir: str, out_root: str | None
     )
 
 
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All audits of the raw sheet and its clean lines in one row, the summary nested."""
+    raw = _require_source(spark, tables_dir)
+    lines = materialize(cleaning.clean_lines(raw))
+    return quality.quality_report(raw, lines, summary.analysis_summary(lines))
+
+
+DEFINITIONS = ("revenue_definition", "customer_metric_definition")
+
+
+def _report_fields(report: DataFrame, name: str) -> DataFrame:
+    """One row per field of a one-row report, nested fields by their path, definitions left out."""
+    paths = []
+    for field in report.schema:
+        nested = getattr(field.dataType, "fields", None)
+        paths += [f"{field.name}.{inner.name}" for inner in nested] if nested else [field.name]
+    paths = [path for path in paths if path.split(".")[-1] not in DEFINITIONS]
+    pairs = F.array(*(F.struct(F.lit(p).alias("field"), F.col(p).cast("string").alias("value")) for p in paths))
+    return report.select(F.lit(name).alias("report"), F.inline(pairs))
+
+
+def json_report_export(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write the analysis summary and the quality report as JSON; returns their fields as read back."""
+    report = quality_report(spark, tables_dir)
+    root = out_root or f"{output_root(spark)}/json_reports"
+    run_id = new_run_id()
+    reports = {"analysis_summary": report.select("summary_metrics.*"), "data_quality": report}
+    for name, frame in reports.items():
+        files.write_json_report(frame, f"{files.run_path(root, run_id)}/{name}")
+    files.record_run(spark, root, run_id, list(reports))
+    latest = files.latest_run(spark, root)
+    found = [
+        _report_fields(files.read_json_report(spark, f"{latest}/{name}", frame.schema), name)
+        for name, frame in reports.items()
+    ]
+    return found[0].unionByName(found[1])
+
+
 def csv_export(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Write the ten result tables as headed CSV folders; returns dataset, rows and header."""
     raw = _require_source(spark, tables_dir)

@@ -16,10 +16,13 @@ from tillroll.plans.batch import (
     csv_export,
     csv_scan,
     quality_gated_publish,
+    json_report_export,
+    quality_report,
     retail_batch_run,
     star_publish,
     warehouse_sql_report,
 )
+from tillroll.runtime import materialize
 from tillroll.sources.tables import read_raw_sheet, read_warehouse
 
 
@@ -31,6 +34,11 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_lines(_raw(spark, tables_dir))
 
 
+def _stored_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean lines stored once, for results that read them more than once."""
+    return materialize(_lines(spark, tables_dir))
+
+
 def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.eligible_sales(_lines(spark, tables_dir))
 
@@ -145,7 +153,7 @@ def dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_sales_line(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.fact_sales_line(_lines(spark, tables_dir))
+    return star.fact_sales_line(_stored_lines(spark, tables_dir))
 
 
 # Sales metrics ---------------------------------------------------------------------------------
@@ -176,7 +184,7 @@ def repeat_customer_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_value_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.order_value_stats(_sales(spark, tables_dir)).drop("_median_exact")
+    return sales.order_value_stats(sales.eligible_sales(_stored_lines(spark, tables_dir))).drop("_median_exact")
 
 
 def revenue_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,7 +205,7 @@ def latest_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def analysis_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summary.analysis_summary(_lines(spark, tables_dir))
+    return summary.analysis_summary(_stored_lines(spark, tables_dir))
 
 
 # Customers -------------------------------------------------------------------------------------
@@ -273,7 +281,7 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def numeric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.numeric_profile(_lines(spark, tables_dir))
+    return profiling.numeric_profile(_stored_lines(spark, tables_dir))
 
 
 def approx_numeric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -304,10 +312,6 @@ def monthly_country_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.monthly_country_kpis(_lines(spark, tables_dir))
 
 
-# The end-to-end jobs live in tillroll.plans.batch and are re-exported here.
-END_TO_END = [csv_export, csv_scan, quality_gated_publish, retail_batch_run, star_publish, warehouse_sql_report]
-
-
 def workbook_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode the dataset's spreadsheet exports into raw invoice-line rows."""
     from tillroll.sources.tables import read_table

@@ -1,5 +1,6 @@
 """Column names and types of the raw sheet, the clean lines and the star schema."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 # Raw export column name -> clean column name, in export order.
@@ -89,3 +90,10 @@ STAR_TABLES = {
     "dim_customer": DIM_CUSTOMER,
     "fact_sales_line": FACT_SALES_LINE,
 }
+
+
+def require_source_columns(raw: DataFrame) -> None:
+    """Raise ``ValueError`` naming every source column that the sheet lacks, in sorted order."""
+    missing = sorted(set(SOURCE_COLUMNS) - set(raw.columns))
+    if missing:
+        raise ValueError("Source sheet is missing columns: " + ", ".join(missing))

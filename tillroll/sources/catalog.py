@@ -6,19 +6,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import quality
+from tillroll.runtime import new_run_id
 
 STAR_NAMESPACE = "retail_analytics"
 STAR_ORDER = ["dim_date", "dim_product", "dim_customer", "fact_sales_line"]
 
 
+def _point(spark: SparkSession, table: str, path: str) -> None:
+    """Let the catalog's table read from a folder; no table's files are touched."""
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+
+
+def _location(spark: SparkSession, table: str) -> str | None:
+    if not spark.catalog.tableExists(table):
+        return None
+    detail = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first()
+    return detail["data_type"] if detail else None
+
+
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], namespace: str) -> DataFrame:
-    """Create the namespace if absent and fully replace each table; counts read back."""
+    """Publish all tables or none, replacing earlier ones; row counts are read back.
+
+    Every table is first written to a new folder below the warehouse. Only then does the catalog
+    point to the new folders. If that fails midway, it points to the earlier ones again.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{namespace}-{new_run_id()}"
     for name, df in tables.items():
         if name == "fact_sales_line":
             # Files sorted by date key keep row-group statistics tight for date filters.
             df = df.sortWithinPartitions("date_key")
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"{namespace}.{name}")
+        df.write.parquet(f"{root}/{name}")
+    earlier = {name: _location(spark, f"{namespace}.{name}") for name in tables}
+    try:
+        for name in tables:
+            _point(spark, f"{namespace}.{name}", f"{root}/{name}")
+    except Exception:
+        for name, path in earlier.items():
+            if path:
+                _point(spark, f"{namespace}.{name}", path)
+        raise
     counts = [
         spark.table(f"{namespace}.{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"

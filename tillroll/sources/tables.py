@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.schemas import RAW_SHEET
+from tillroll.schemas import require_source_columns
 
 RAW_SHEET_TABLE = "invoice_sheet"
 WAREHOUSE_TABLES = ("wh_fact_line", "wh_dim_date", "wh_dim_product", "wh_dim_customer")
@@ -20,26 +20,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_raw_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw invoice sheet, every column as text (no inference strips leading zeros)."""
-    return spread(spark.read.schema(RAW_SHEET).parquet(table_path(tables_dir, RAW_SHEET_TABLE)))
+    """The raw invoice sheet with the columns it has, every one as text.
+
+    Raises ``ValueError`` naming the missing source columns.
+    """
+    raw = read_table(spark, tables_dir, RAW_SHEET_TABLE)
+    require_source_columns(raw)
+    return raw.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in raw.columns])
 
 
 def read_warehouse(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The loaded warehouse star, keyed by star table name (without the ``wh_`` prefix)."""
     return {name[3:]: read_table(spark, tables_dir, name) for name in WAREHOUSE_TABLES}
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give row-wise work at least one partition per core.
-
-    A large dataset already scans as many splits and this is a no-op; a source
-    of few, unsplittable files (one row group each) would otherwise run all
-    per-row text work in a handful of tasks.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        # The always-true random filter is a planning barrier: Catalyst does not
-        # push deterministic filters past a nondeterministic one, so row-wise
-        # rules above stay on the spread side of the shuffle.
-        return df.repartition(parallelism).where(F.rand(0) >= 0)
-    return df
