@@ -25,7 +25,7 @@ RECORD_COLUMNS = [column.split()[0] for column in RECORDS.split(", ")]
 #: Fields of a response that a derived record carries where the input has them.
 OPTIONAL = ("record_id", "date", "headers")
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|svg)\b.*?</\1\s*>", re.S | re.I)
+_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|title|noscript|template|svg)\b.*?</\1\s*>", re.S | re.I)
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
 _HEAD = re.compile(r"<head\b.*?</head\s*>", re.S | re.I)
 _BREAK = re.compile(r"</?(?:p|div|br|hr|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|pre|blockquote)\b[^>]*>", re.I)
