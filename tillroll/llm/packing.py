@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.storage import stored
-from tillroll.llm.tokens import WordEncoder
+from tillroll.llm.tokens import shared_encoder
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
@@ -38,7 +38,7 @@ def tokenized(documents: DataFrame, vocabulary: str) -> DataFrame:
     """Return doc_id, source and token ids (16-bit, little-endian, END_TOKEN last) of every whole text."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary)
+        encoder = shared_encoder(vocabulary)
         end = END_TOKEN.to_bytes(2, "little")
         for batch in batches:
             for at in range(0, len(batch), 500):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 
@@ -55,3 +56,9 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast([" " + word for word in new], add_special_tokens=False)
         self.known.update((word, _packed(x.ids)) for word, x in zip(new, found))
         return self.whole(first) + b"".join(map(self.known.get, words))
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> WordEncoder:
+    """The encoder that all tasks of one worker use, so that later tasks know the words of earlier ones."""
+    return WordEncoder(path)
