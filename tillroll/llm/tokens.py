@@ -8,7 +8,8 @@ from functools import lru_cache
 import numpy as np
 
 #: Different words remembered by a worker before it starts afresh.
-MAX_WORDS = 500_000
+MAX_WORDS = 1_000_000
+MARKS = ".,;:!?#*$%&|()"
 
 
 def vocabulary_path(file: str = "byte_bpe_50k.json") -> str:
@@ -35,10 +36,25 @@ class WordEncoder:
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the vocabulary has more than 65,536 ids")
         self.known: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words. Marks after a word's last letter are never joined to it, so they are encoded apart."""
+        stems = [word.rstrip(MARKS) for word in words]
+        stems = [stem if stem[-1:].isalpha() else word for stem, word in zip(stems, words)]
+        new = list({stem for stem in stems if stem not in self.known})
+        found = self.tokenizer.encode_batch_fast([" " + stem for stem in new], add_special_tokens=False)
+        self.known.update((stem, _packed(x.ids)) for stem, x in zip(new, found))
+        for stem, word in zip(stems, words):
+            if len(stem) < len(word):
+                marks = word[len(stem) :]
+                if marks not in self.marks:
+                    self.marks[marks] = self.whole(marks)
+                self.known[word] = self.known[stem] + self.marks[marks]
+
     def ids(self, text: str) -> bytes:
         """The ids of a text; the same as the tokenizer gives for it as a whole."""
         first, *words = text.split(" ")
@@ -52,9 +68,9 @@ class WordEncoder:
             return self.whole(text)
         if len(self.known) > MAX_WORDS:
             self.known.clear()
+            self.marks.clear()
             new = list(set(words))
-        found = self.tokenizer.encode_batch_fast([" " + word for word in new], add_special_tokens=False)
-        self.known.update((word, _packed(x.ids)) for word, x in zip(new, found))
+        self._learn(new)
         return self.whole(first) + b"".join(map(self.known.get, words))
 
 
