@@ -27,6 +27,8 @@ SHINGLE_WORDS = 5
 #: Documents are linked where 100 * shared >= SIMILAR_PERCENT * all of their shingles.
 SIMILAR_PERCENT = 75
 GROUPS = 64
+#: Pairs are checked on points of so many groups before their sets are sent to each other.
+FINE_GROUPS = 1024
 #: A coordinate of this value stands for any larger one as well.
 FULL = 255
 FANOUT = 8
@@ -72,6 +74,12 @@ def _signature(shingles: np.ndarray) -> int:
     return int(mixed(np.array([mixed(shingles + np.uint64(1)).sum(dtype=np.uint64) + np.uint64(len(shingles))]))[0] >> np.uint64(1))
 
 
+def _point(shingles: np.ndarray, groups: int) -> bytes:
+    """How many of the shingles fall into each group."""
+    counts = np.bincount((shingles & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
+    return np.minimum(counts, FULL).astype(np.uint8).tobytes()
+
+
 def _profiles(documents: DataFrame, common: np.ndarray) -> DataFrame:
     """Each text's set size and name, its rarest shingles, and its point.
 
@@ -91,8 +99,7 @@ def _profiles(documents: DataFrame, common: np.ndarray) -> DataFrame:
                     sizes.append(size)
                     nodes.append(_signature(shingles))
                     keys.append(ordered[: size - -(-SIMILAR_PERCENT * size // 100) + 1].view(np.int64) if size else [])
-                    groups = np.bincount((shingles & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
-                    points.append(np.minimum(groups, FULL).astype(np.uint8).tobytes())
+                    points.append(_point(shingles, GROUPS))
                 columns = [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
                 yield pa.record_batch([part.column("doc_id"), *columns, pa.array(points, pa.binary())], NAMES)
 
@@ -184,13 +191,19 @@ def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataF
             for at in range(0, len(chosen), 200):
                 texts = batch.column("text").take(pa.array(chosen[at : at + 200]))
                 sets = list(shingle_sets(texts, SHINGLE_WORDS))
-                columns = [pa.array([_signature(x) for x in sets], pa.int64()), ids[chosen[at : at + 200]]]
-                yield pa.record_batch(
-                    [*columns, pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))], ["node", "doc_id", "shingles"]
-                )
-
-    sets = documents.mapInArrow(read, "node long, doc_id long, shingles array<long>")
-    sets = stored(sets.join(nodes.join(ends, "node"), ["node", "doc_id"]).select("node", "shingles").dropDuplicates(["node"]), "sets")
+                columns = [
+                    pa.array([_signature(x) for x in sets], pa.int64()),
+                    ids[chosen[at : at + 200]],
+                    pa.array([len(x) for x in sets], pa.int64()),
+                    pa.array([_point(x >> np.uint64(8), FINE_GROUPS) for x in sets], pa.binary()),
+                    pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64())),
+                ]
+                yield pa.record_batch(columns, ["node", "doc_id", "n_shingles", "point", "shingles"])
+
+    schema = "node long, doc_id long, n_shingles long, point binary, shingles array<long>"
+    sets = documents.mapInArrow(read, schema).join(nodes.join(ends, "node"), ["node", "doc_id"])
+    sets = stored(sets.dropDuplicates(["node"]), "sets")
+    pairs = _within_bound(pairs, sets)
     left, right = (sets.select(F.col("node").alias(end), F.col("shingles").alias(f"{end}_set")) for end in "ab")
     both = pairs.join(left, "a").join(right, "b")
     shared = F.size(F.array_intersect("a_set", "b_set"))
@@ -223,8 +236,7 @@ def link_similar(documents: DataFrame) -> DataFrame:
     near = 100 * F.least(*sizes) >= SIMILAR_PERCENT * F.greatest(*sizes)
     stars = cells.join(best, "key").where(near & (F.col("node") != F.col("best.node")))
     stars = stars.select(F.least("node", "best.node").alias("a"), F.greatest("node", "best.node").alias("b")).distinct()
-    ends = [points.select(F.col("node").alias(e), F.struct("n_shingles", "point").alias(f"{e}_end")) for e in "ab"]
-    first = _verified(_within_bound(stars.join(ends[0], "a").join(ends[1], "b")), nodes, texts)
+    first = _verified(_within_bound(stars, points), nodes, texts)
 
     found = connected_components(first)
     placed = cells.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -247,12 +259,16 @@ def link_similar(documents: DataFrame) -> DataFrame:
     )
 
 
-def _within_bound(pairs: DataFrame) -> DataFrame:
+def _within_bound(pairs: DataFrame, points: DataFrame) -> DataFrame:
     """The pairs whose points allow similar sets."""
+    ends = [points.select(F.col("node").alias(e), F.struct("n_shingles", "point").alias(f"{e}_end")) for e in "ab"]
+    pairs = pairs.join(ends[0], "a").join(ends[1], "b")
 
     def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            ends = [np.frombuffer(b"".join(frame[f"{e}_point"]), np.uint8).reshape(-1, GROUPS) for e in "ab"]
+            if frame.empty:
+                continue
+            ends = [np.frombuffer(b"".join(frame[f"{e}_point"]), np.uint8).reshape(len(frame), -1) for e in "ab"]
             yield frame.loc[_may_link(_shared_bound(*ends), frame["size"].to_numpy()), ["a", "b"]]
 
     size = (F.col("a_end.n_shingles") + F.col("b_end.n_shingles")).alias("size")
