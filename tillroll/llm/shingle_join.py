@@ -26,7 +26,7 @@ from tillroll.llm.storage import id_filter, may_contain, stored
 SHINGLE_WORDS = 5
 #: Documents are linked where 100 * shared >= SIMILAR_PERCENT * all of their shingles.
 SIMILAR_PERCENT = 75
-GROUPS = 64
+GROUPS = 256
 #: Pairs are checked on points of so many groups before their sets are sent to each other.
 FINE_GROUPS = 1024
 #: A coordinate of this value stands for any larger one as well.
