@@ -30,16 +30,14 @@ _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
 _HEAD = re.compile(r"<head\b.*?</head\s*>", re.S | re.I)
 _BREAK = re.compile(r"</?(?:p|div|br|hr|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|pre|blockquote)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
-_GAP = re.compile(r"[^\S\n]+")
-_LINES = re.compile(r"\s*\n\s*")
 _SEPARATOR = "\r\n\r\n"
 
 
 def plain_text(source: str) -> str:
     """The visible text of an HTML page, one line per block."""
     text = _BREAK.sub("\n", _HEAD.sub("", _HIDDEN.sub("", source)).replace("\n", " "))
-    text = html.unescape(_TAG.sub("", text)).replace("\r", " ")
-    return _LINES.sub("\n", _GAP.sub(" ", text)).strip()
+    lines = (" ".join(line.split()) for line in html.unescape(_TAG.sub("", text)).split("\n"))
+    return "\n".join(line for line in lines if line)
 
 
 def _digest(content: str) -> str:
