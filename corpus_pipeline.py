@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, tables_dir) and all documents that the stage before it kept. All but
-the last return the columns of `documents`.
+the last return the columns of `documents` and KEY, which tells rows apart where doc_id is null or repeated.
 """
 
 from __future__ import annotations
@@ -18,16 +18,35 @@ from tillroll.llm.storage import stored
 from tillroll.llm.tokens import vocabulary_path
 
 
+#: A number that each row gets when the pipeline starts.
+KEY = "row_key"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a unique KEY, stored so that every later reading finds the same keys."""
+    if KEY in docs.columns:
+        return docs
+    number = F.monotonically_increasing_id()
+    # The upper bits count partitions. Mixed into the lower ones, they spread keys over all their remainders.
+    mixed = number.bitwiseXOR((F.shiftright(number, 33) * 40_503).bitwiseAND((1 << 33) - 1))
+    return stored(docs.withColumn(KEY, mixed), "keyed-documents")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
+    docs = keyed(docs)
     rejected = judge_documents(docs).where("not kept").select("text_id").distinct()
     return docs.join(rejected, F.xxhash64(docs["doc_id"], docs["text"]) == rejected["text_id"], "left_anti")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = link_similar(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keep one row of each group of near copies: that with the smallest id, or any if no row has one."""
+    docs = keyed(docs)
+    groups = link_similar(docs.select(F.col(KEY).alias("doc_id"), "text")).select(F.col("doc_id").alias(KEY), "component_id")
+    # Structs compare field by field, so rows without an id come last.
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", KEY)
+    kept = docs.select(KEY, "doc_id").join(groups, KEY).groupBy("component_id").agg(F.min(rank)[KEY].alias(KEY))
+    return docs.join(kept.select(KEY), KEY, "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,8 +59,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
+    docs = keyed(docs)
     benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    leaks = find_leaks(docs.select(F.col(KEY).alias("doc_id"), "text"), benchmark)
+    return docs.join(leaks.select(F.col("doc_id").alias(KEY)).distinct(), KEY, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
