@@ -69,6 +69,24 @@ def test_similar_documents_match_all_pairs(documents, nothing):
     assert shingle_join.link_similar(nothing).count() == 0
 
 
+def test_links_within_a_group_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK_SETS", 12)
+    pick = random.Random(8)
+    rows = []
+    for group in range(3):
+        base = [f"g{group}w{i}" for i in range(90)]
+        for _ in range((2, 9, 40)[group]):
+            changed = list(base)
+            for at in pick.sample(range(90), pick.randint(0, 3)):
+                changed[at] = f"x{pick.random()}"
+            rows.append((len(rows), " ".join(changed)))
+    rows.append((len(rows), rows[0][1]))
+    sets = {doc: shingles(text) for doc, text in rows}
+    links = {a: sum(a != b and 100 * len(a & b) >= 75 * len(a | b) for b in set(sets.values())) for a in set(sets.values())}
+    found = shingle_join.link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id: row.n_links for row in found} == {doc: links[own] for doc, own in sets.items()}
+
+
 def test_tree_finds_every_close_pair():
     random_ = np.random.default_rng(3)
     base = random_.poisson(3, (40, shingle_join.GROUPS))

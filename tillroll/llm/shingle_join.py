@@ -38,6 +38,9 @@ SLICES = 64
 #: A larger cell is split, and its parts are joined pair by pair.
 MAX_CELL = 4_000
 TREE_ROWS = 100_000
+#: The sets of a component are compared in blocks of about so many sets and shingles.
+BLOCK_SETS = 1_000
+BLOCK_SHINGLES = 500_000
 
 
 def _common_shingles(documents: DataFrame) -> np.ndarray:
@@ -122,7 +125,7 @@ def _may_link(shared: np.ndarray, size: np.ndarray) -> np.ndarray:
 def tree_pairs(cell: np.ndarray, component: np.ndarray, size: np.ndarray, point: np.ndarray):
     """Join every cell with itself through an R-tree; yields row numbers of pairs that may be similar.
 
-    Rows must be ordered by cell. Pairs within one component are left out: they are linked already.
+    Rows must be ordered by cell. Pairs within one component are left out: they are in one group already.
     """
     levels = [(cell, component, component, size, size, point, None)]
     while len(np.unique(levels[-1][0])) < len(levels[-1][0]):
@@ -178,8 +181,8 @@ def _tree_join(cells: DataFrame) -> DataFrame:
     return dealt.applyInPandas(join, "a long, b long").distinct()
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs whose whole shingle sets are similar."""
+def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs whose whole shingle sets are similar, and the sets of all nodes in `pairs`."""
     pairs = stored(pairs, "pairs")
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     wanted = id_filter(ends.join(nodes, "node"), "doc_id")
@@ -208,7 +211,65 @@ def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataF
     both = pairs.join(left, "a").join(right, "b")
     shared = F.size(F.array_intersect("a_set", "b_set"))
     similar = (100 + SIMILAR_PERCENT) * shared >= SIMILAR_PERCENT * (F.size("a_set") + F.size("b_set"))
-    return stored(both.where(similar).select("a", "b"), "similar")
+    return stored(both.where(similar).select("a", "b"), "similar"), sets.select("node", "shingles")
+
+
+def similar_counts(sets: list[np.ndarray], side: np.ndarray, across: bool) -> np.ndarray:
+    """For each set, how many others are similar to it; with `across`, only those of another side count."""
+    count = len(sets)
+    size = np.array([len(x) for x in sets])
+    names = np.concatenate(sets)
+    order = np.argsort(names, kind="stable")
+    names, owner = names[order], np.repeat(np.arange(count), size)[order]
+    first = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
+    often = np.diff(np.append(first, len(names)))
+    column, often = np.repeat(np.arange(len(first)), often), np.repeat(often, often)
+
+    # A shingle of few sets is added pair by pair, one of many sets as a column of a matrix product.
+    shared = np.zeros((count, count), np.float32)
+    few = (often > 1) & (16 * often <= count)
+    for step in range(1, int(often[few].max(initial=1))):
+        same = np.flatnonzero(column[few][step:] == column[few][:-step])
+        np.add.at(shared, (owner[few][same], owner[few][same + step]), 1)
+    shared += shared.T
+    many = (often > 1) & ~few
+    columns, place = np.unique(column[many], return_inverse=True)
+    for at in range(0, len(columns), 4096):
+        a, b = np.searchsorted(place, [at, at + 4096])
+        holds = np.zeros((count, min(4096, len(columns) - at)), np.float32)
+        holds[owner[many][a:b], place[a:b] - at] = 1
+        shared += holds @ holds.T
+    similar = _may_link(shared.astype(np.int64), size[:, None] + size)
+    return (similar & (side[:, None] != side if across else ~np.eye(count, dtype=bool))).sum(1)
+
+
+def _link_counts(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """How many other sets each node is similar to, given as `node` and `component`.
+
+    Similar sets are in one component, so all pairs within it are compared. Only counts leave a task.
+    """
+    rows = sets.join(members, "node").select("component", "node", "shingles", F.size("shingles").alias("size"))
+    totals = sets.select("node", F.size("shingles").alias("size")).distinct().join(members, "node").groupBy("component")
+    totals = totals.agg(F.count("*").alias("members"), F.sum("size").alias("size"))
+    blocks = F.greatest(F.ceil(F.col("members") / BLOCK_SETS), F.ceil(F.col("size") / BLOCK_SHINGLES))
+    blocks = totals.select("component", F.least(blocks, "members").cast("int").alias("blocks"), (blocks * F.col("size")).alias("sent"))
+    blocks = stored(blocks, "blocks")
+    buckets = int((blocks.agg(F.sum("sent")).first()[0] or 0) // BLOCK_SHINGLES) + 1
+    rows = rows.join(blocks.drop("sent"), "component").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cell = F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))
+    # Rows of a block's own cell have own = other; all rows of another cell have not.
+    rows = rows.select(cell.alias("cell"), "node", "own", (F.col("own") != F.col("other")).alias("across"), "shingles")
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, part in rows.drop_duplicates(["cell", "node"]).groupby("cell"):
+            links = similar_counts(list(part["shingles"]), part["own"].to_numpy(), bool(part["across"].iloc[0]))
+            found.append(pd.DataFrame({"node": part["node"], "n_links": links}))
+        return pd.concat(found)
+
+    counts = rows.groupBy(F.pmod("cell", F.lit(buckets)).alias("bucket")).applyInPandas(count, "node long, n_links long")
+    return counts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
 
 def link_similar(documents: DataFrame) -> DataFrame:
@@ -216,8 +277,7 @@ def link_similar(documents: DataFrame) -> DataFrame:
 
     A text's set has its distinct SHINGLE_WORDS-word shingles in lower case; a shorter text is one
     shingle, a null or empty text has none and is linked with nothing. component_id is the smallest
-    doc_id reachable over links. n_links counts the different other sets found similar; within a
-    component not every pair is compared. Rows without doc_id come back with a null component.
+    doc_id reachable over links. n_links counts the different other sets that are similar. Rows without doc_id come back with a null component.
     Repeated rows come back each time.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -236,19 +296,20 @@ def link_similar(documents: DataFrame) -> DataFrame:
     near = 100 * F.least(*sizes) >= SIMILAR_PERCENT * F.greatest(*sizes)
     stars = cells.join(best, "key").where(near & (F.col("node") != F.col("best.node")))
     stars = stars.select(F.least("node", "best.node").alias("a"), F.greatest("node", "best.node").alias("b")).distinct()
-    first = _verified(_within_bound(stars, points), nodes, texts)
+    first, first_sets = _verified(_within_bound(stars, points), nodes, texts)
 
     found = connected_components(first)
     placed = cells.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = stored(placed, "placed-cells")
     open_cells = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     left = placed.join(open_cells.where("low != high").select("key"), "key").join(points.select("node", "point"), "node")
-    links = first.union(_verified(_tree_join(left), nodes, texts))
+    others, other_sets = _verified(_tree_join(left), nodes, texts)
 
-    reached = connected_components(links).join(nodes, "node")
+    members = connected_components(first.union(others))
+    degrees = _link_counts(members, first_sets.union(other_sets))
+    reached = members.join(nodes, "node")
     names = reached.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     reached = reached.join(names, "component").select("node", "component_id")
-    degrees = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count("*").alias("n_links"))
     own = nodes.join(reached, "node", "left").join(degrees, "node", "left")
     own = own.select("node", F.coalesce("component_id", "doc_id").alias("component_id"), "n_links")
     return profiles.join(own, "node", "left").select(
