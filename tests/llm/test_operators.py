@@ -164,6 +164,27 @@ def test_license_notices(spark, documents, nothing):
     assert license_scan.scan_licenses(documents).count() == 0 == license_scan.scan_licenses(nothing).count()
 
 
+def test_related_licenses_are_told_apart(spark):
+    free = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    start, conditions, _, third = license_scan._BSD
+    end = "THIS SOFTWARE IS PROVIDED BY THE AUTHORS"
+    cases = [
+        ("LGPL-2.1-or-later", free.format("Lesser General", "2.1")),
+        ("AGPL-3.0-or-later", free.format("Affero General", "3")),
+        ("GPL-2.0-or-later", free.format("General", "2")),
+        ("LGPL-3.0", "Licensed under the GNU Lesser General Public License v3.0."),
+        ("GPL-2.0-or-later", "This work is licensed under the GNU General Public License, version 2 or later."),
+        ("BSD-2-Clause", f"{start} {conditions} {end}"),
+        ("BSD-3-Clause", f"{start} {conditions} 3. {third.replace('the copyright holder', 'Example Works')}. {end}"),
+        ("Apache-1.1", "Licensed under the Apache License, Version 1.1"),
+        ("(MIT OR Apache-2.0)", "/* SPDX-License-Identifier: (MIT OR Apache-2.0) */"),
+        ("GPL-2.0-only WITH Classpath-exception-2.0", "# SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0"),
+    ]
+    rows = [(i, text) for i, (_, text) in enumerate(cases)]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((row.doc_id, row.license) for row in found) == [(i, name) for i, (name, _) in enumerate(cases)]
+
+
 def test_archive_round_trip(spark, tmp_path):
     pages = [(1, "http://a.example/x", "<title>T &amp; U</title><p>one<br>two &lt;b&gt;</p><script>no()</script>", "Server: made-up"), (2, None, None, None), (2, None, None, None)]
     records = web_archive.derive_records(spark.createDataFrame(pages, "page_id long, url string, html string, headers string")).cache()
