@@ -156,6 +156,16 @@ def test_leaks_are_found_with_other_values(spark, documents, nothing):
     assert decontamination.find_leaks(documents, items).count() == 0 == decontamination.find_leaks(nothing, items).count()
 
 
+def test_leaks_with_a_renamed_subject_or_unequal_numbers(spark):
+    clips = "Mia sold clips to 48 of her friends in April. Mia sold half as many in May. How many clips did Mia sell altogether?"
+    pens = "A shop has 3 shelves of red pens beside the door, and in the back room it keeps another 3 boxes of blue ink that nobody has opened since the old owner left."
+    items = spark.createDataFrame([(1, clips), (2, pens)], "item_id long, text string")
+    texts = [clips, clips.replace("Mia", "Lucy"), pens.replace("3 shelves", "5 shelves").replace("3 boxes", "8 boxes")]
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items).collect()
+    assert {(row.doc_id, row.item_id, row.changed) for row in found} == {(0, 1, False), (1, 1, True), (2, 2, True)}
+    assert {row.doc_id: row.coverage for row in found if row.item_id == 1} == {0: 1.0, 1: 1.0}
+
+
 def test_license_notices(spark, documents, nothing):
     rows = [(1, "text before. Licensed under CC BY-NC 4.0. more"), (2, "é licensed under the apache licence, version 2.0"), (3, "under the license of birds"), (4, None)]
     found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()

@@ -2,19 +2,20 @@
 
 Words become a template in which numbers, names and units are typed placeholders. Five-word template
 windows of documents and items are joined on their names. An item counts as leaked where enough of
-its windows stand in the same order and every value was replaced by one value throughout.
+its windows stand in the same order and replace each value by one value throughout.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillroll.llm.names import prefix_sums, run_names, span_names, text_pieces, trimmed, word_spans
+from tillroll.llm.names import mixed, prefix_sums, run_names, span_names, text_pieces, trimmed, word_spans
 from tillroll.llm.storage import stored
 
 WINDOW = 5
@@ -54,10 +55,11 @@ def _unit_names() -> np.ndarray:
 
 
 def template_words(data: np.ndarray, offsets: np.ndarray):
-    """Template names of all words; returns names, is-placeholder, starts, ends and first word per text.
+    """Template names of all words; returns two readings, starts, ends and first word per text.
 
     Punctuation around words is left out. A name is a capitalised word within a sentence; words in
-    capitals throughout are ordinary words.
+    capitals throughout are ordinary words. A reading has names and is-placeholder. The second also
+    takes a capitalised word at the start of a sentence as a name where its text has it within one.
     """
     starts, ends, first = word_spans(data, offsets)
     sentence = np.zeros(len(starts), bool)
@@ -73,9 +75,15 @@ def template_words(data: np.ndarray, offsets: np.ndarray):
     capitals = np.concatenate([[0], np.cumsum(capital)])
     number = _DIGIT[data[starts]]
     unit = np.isin(names, _UNIT_NAMES)
-    name = capital[starts] & (capitals[ends] - capitals[starts] == 1) & (ends - starts > 1) & ~sentence & ~unit
-    names = np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], names)
-    return names, number | name | unit, starts, ends, np.searchsorted(starts, offsets)
+    capitalised = capital[starts] & (capitals[ends] - capitals[starts] == 1) & (ends - starts > 1) & ~unit
+    name, first = capitalised & ~sentence, np.searchsorted(starts, offsets)
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(first)).astype(np.uint64)
+    own = mixed(names + text)
+    opening = np.flatnonzero(capitalised & sentence)
+    also = name.copy()
+    also[opening] = np.isin(own[opening], own[name])
+    readings = [(np.select([number, n, unit], [_NUMBER, _NAME, _UNIT], names), number | n | unit) for n in (name, also)]
+    return readings, starts, ends, first
 
 
 _UNIT_NAMES = _unit_names()
@@ -93,23 +101,28 @@ def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> Data
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             known = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
             for row, data, offsets in text_pieces(batch.column("text")):
-                names, slots, starts, ends, first = template_words(data, offsets)
-                windows = run_names(names, WINDOW)
-                text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))[: len(windows)]
-                inside = np.arange(len(windows)) + WINDOW <= first[1:][text]
-                if wanted is not None:
-                    inside &= wanted[np.searchsorted(wanted, windows).clip(0, len(wanted) - 1)] == windows
-                hits = np.flatnonzero(inside & known[row + text])
-                at = [np.flatnonzero(slots[i : i + WINDOW]) for i in hits] if slots.any() else [[]] * len(hits)
-                was = [[_value(data, starts[i + k], ends[i + k]) for k in ks] for i, ks in zip(hits, at)]
-                columns = [
-                    pa.array(ids[row + text[hits]].astype(np.int64)),
-                    pa.array(windows[hits].view(np.int64)),
-                    pa.array((hits - first[text[hits]]).astype(np.int64)),
-                    pa.array([list(map(int, ks)) for ks in at], pa.list_(pa.int64())),
-                    pa.array(was, pa.list_(pa.string())),
-                ]
-                yield pa.record_batch(columns, ["doc_id", "window", "position", "at", "was"])
+                readings, starts, ends, first = template_words(data, offsets)
+                plain = None
+                for names, slots in readings:
+                    windows = run_names(names, WINDOW)
+                    text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))[: len(windows)]
+                    inside = np.arange(len(windows)) + WINDOW <= first[1:][text]
+                    if plain is not None:
+                        inside &= windows != plain
+                    plain = windows
+                    if wanted is not None:
+                        inside &= wanted[np.searchsorted(wanted, windows).clip(0, len(wanted) - 1)] == windows
+                    hits = np.flatnonzero(inside & known[row + text])
+                    at = [np.flatnonzero(slots[i : i + WINDOW]) for i in hits] if slots.any() else [[]] * len(hits)
+                    was = [[_value(data, starts[i + k], ends[i + k]) for k in ks] for i, ks in zip(hits, at)]
+                    columns = [
+                        pa.array(ids[row + text[hits]].astype(np.int64)),
+                        pa.array(windows[hits].view(np.int64)),
+                        pa.array((hits - first[text[hits]]).astype(np.int64)),
+                        pa.array([list(map(int, ks)) for ks in at], pa.list_(pa.int64())),
+                        pa.array(was, pa.list_(pa.string())),
+                    ]
+                    yield pa.record_batch(columns, ["doc_id", "window", "position", "at", "was"])
 
     return texts.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(find, WINDOWS)
 
@@ -118,6 +131,17 @@ def _value(data: np.ndarray, start: int, end: int) -> str:
     return data[start:end].tobytes().decode("utf-8", "replace").lower()
 
 
+def _consistent(windows: list[Row]) -> tuple[list[int], bool]:
+    """The windows that replace each value by its most frequent new value, and whether any value changed."""
+    votes = defaultdict(Counter)
+    for window in windows:
+        for old, new in window["slots"]:
+            votes[old][new] += 1
+    chosen = {old: min(news, key=lambda new: (-news[new], new)) for old, news in votes.items()}
+    kept = [window for window in windows if all(chosen[old] == new for old, new in window["slots"])]
+    return sorted({window["position"] for window in kept}), any(old != new for window in kept for old, new in window["slots"])
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """Return doc_id, item_id, coverage and whether values were changed, for each leaked item of a document.
 
@@ -140,13 +164,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float =
     theirs = items.select("item_id", "window", F.col("position").alias("item_position"), F.col("was").alias("item_was"))
     pairs = found.distinct().join(theirs, "window")
     values = F.transform(F.arrays_zip("item_was", "was"), lambda v: F.struct(v["item_was"], v["was"]))
+    window = F.struct(F.col("item_position").alias("position"), values.alias("slots"))
+    consistent = F.udf(_consistent, "windows array<long>, changed boolean")
     aligned = pairs.groupBy("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift")).agg(
-        F.collect_set("item_position").alias("windows"), F.array_distinct(F.flatten(F.collect_set(values))).alias("slots")
+        consistent(F.collect_set(window)).alias("kept")
     )
-    originals = F.array_distinct(F.transform("slots", lambda s: s["item_was"]))
-    changed = F.exists("slots", lambda s: s["item_was"] != s["was"])
-    leaks = aligned.where(F.size(originals) == F.size("slots")).groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("windows")))).alias("matched"), F.max(changed).alias("changed")
+    leaks = aligned.groupBy("doc_id", "item_id").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("kept.windows")))).alias("matched"), F.max("kept.changed").alias("changed")
     )
     sizes = items.groupBy("item_id").agg(F.count_distinct("position").alias("size"))
     coverage = F.col("matched") / F.col("size")
