@@ -239,6 +239,11 @@ def test_language_model_sums_to_one(spark, documents, nothing):
     assert language_model.score(documents, language_model.train(nothing), F.lit(True)).count() == len(scored)
 
 
+def test_stems_leave_out_any_number_of_marks():
+    names = toxicity._names_of("fiend fiend!!!!! ((((fiend))))... !!!!")  # a made-up insult
+    assert len(names) == 4 and len(set(names.tolist())) == 2
+
+
 def test_classifiers_learn_and_take_odd_rows(spark, documents, nothing):
     pick = random.Random(5)
     words = "river stone cloud window garden paper lamp road".split()

@@ -13,7 +13,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.names import mixed, prefix_sums, span_names, text_pieces, word_spans
+from tillroll.llm.names import mixed, prefix_sums, span_names, text_pieces, trimmed, word_spans
 from tillroll.llm.storage import stored
 
 #: Labelled documents that lexicon, trees and calibration are fitted on together, at most.
@@ -42,7 +42,6 @@ def _mask(characters: str) -> np.ndarray:
 
 _CAPITAL, _LETTER = _mask("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), _mask("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _DIGIT, _SYMBOL = _mask("0123456789"), _mask("#*$%&|<>@")
-_EDGE = _mask("!\"#$%&'()*+,-./:;<=>?[\\]^_`{|}~")
 
 
 def _per_span(mask: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -51,13 +50,11 @@ def _per_span(mask: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
 
 
 def _stems(data: np.ndarray, offsets: np.ndarray):
-    """Names of the stems of all words, their spans without leading marks, and first word per text."""
+    """Names of the stems of all words, their spans without marks at either end, and first word per text."""
     starts, ends, first = word_spans(data, offsets)
-    for _ in range(3):
-        starts = starts + ((ends - starts > 1) & _EDGE[data[starts]])
-    clean = ends.copy()
-    for _ in range(3):
-        clean = clean - ((clean - starts > 1) & _EDGE[data[clean - 1]])
+    inner, clean = trimmed(data, starts, ends)
+    marks = clean <= inner  # a word of marks alone stays as it is
+    starts, clean = np.where(marks, starts, inner), np.where(marks, ends, clean)
     sums = prefix_sums(data, fold_case=True)
     return span_names(sums, starts, np.minimum(clean, starts + STEM_BYTES)), starts, clean, first
 
