@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
+    conversation_tree,
     decontamination,
     language_model,
     license_scan,
     outliers,
     packing,
+    phrases,
     quality_net,
     repeats,
+    shared_lines,
     shingle_join,
     toxicity,
     web_archive,
@@ -81,3 +84,19 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probabilities of all documents under a model of six sevenths of them."""
     documents, held_out = _table(spark, tables_dir, "documents"), _fold(7, 2)
     return language_model.score(documents, language_model.train(documents.where(~held_out)), held_out)
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(_table(spark, tables_dir, "documents"))
+
+
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tree of all beginnings that rebuilt conversations share."""
+    return conversation_tree.prefix_tree(_table(spark, tables_dir, "conversations"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of each document without lines that several documents share."""
+    cut = shared_lines.cut_shared_lines(_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
