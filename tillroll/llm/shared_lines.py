@@ -29,6 +29,8 @@ BITS_PER_LINE = 16
 SLICE_BITS = 23
 #: Slices are told by the leading bits of a name; more lines than they hold only send more of them to be counted.
 MAX_SLICE_POWER = 14
+#: At most so many lines are joined apart from the others as very frequent.
+MOST_FREQUENT = 1_000
 #: Lines that a task names before it passes them on.
 PART_LINES = 2_000_000
 
@@ -191,8 +193,13 @@ def cut_shared_lines(
     known = texts.where("doc_id is not null")
     suspects = stored(_suspects(known, *_filter_of_repeats(known, min_chars), min_chars), "suspected-lines")
     shared = suspects.groupBy("digest").agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
-    shared = shared.where(F.col("documents") >= min_documents).select("digest", "keeper")
-    dropped = suspects.join(shared, "digest").where("doc_id != keeper")
+    shared = stored(shared.where(F.col("documents") >= min_documents), "shared-lines")
+    # Few lines can be this frequent, so they go to all tasks, and no task has to take all rows of one.
+    often = F.col("documents") > suspects.count() / MOST_FREQUENT
+    frequent, others = F.broadcast(shared.where(often)), shared.where(~often)
+    dropped = suspects.join(frequent, "digest").select("doc_id", "name", "keeper")
+    rest = suspects.join(frequent, "digest", "left_anti").join(others, "digest").select("doc_id", "name", "keeper")
+    dropped = dropped.union(rest).where("doc_id != keeper")
     dropped = dropped.groupBy("doc_id").agg(F.collect_set("name").alias("names"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
