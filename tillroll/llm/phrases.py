@@ -32,7 +32,7 @@ GROWTH = 8
 #: Thresholds are multiples of this score, so that finding them takes few rows.
 STEP = 1_000
 #: Different phrases that a task gathers before it passes them on.
-PART_PHRASES = 2_000_000
+PART_PHRASES = 500_000
 #: Each language's best phrases are chosen in so many parts first.
 PARTS = 64
 
@@ -98,8 +98,8 @@ def _count(texts: DataFrame, length: int, wanted: Callable[[np.ndarray], np.ndar
                 solid = np.frombuffer(spaced[~_blank(spaced)].tobytes().lower(), np.uint8)
                 edges = np.concatenate([[0], np.cumsum(ends - starts)])
                 buffers = [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(solid)]
-                texts = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
-                phrases = [texts.take(pa.array(one + step)) for step in range(length)]
+                spelled = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
+                phrases = [spelled.take(pa.array(one + step)) for step in range(length)]
                 phrases = pc.binary_join_element_wise(*phrases, pa.scalar(b" ", pa.large_binary()))
                 counts.add(names, often, batch.column("lang").take(pa.array(texts_of[one])), phrases)
                 if counts.size > PART_PHRASES:
