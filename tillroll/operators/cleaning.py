@@ -96,7 +96,12 @@ def dedup_lines(valid: DataFrame) -> DataFrame:
 
 
 def complete_unique_lines(typed: DataFrame) -> DataFrame:
-    """drop_incomplete then dedup_lines, fused into one aggregate.
+    """drop_incomplete then dedup_lines, fused into one aggregate; see `counted_unique_lines`."""
+    return counted_unique_lines(typed).drop("copies")
+
+
+def counted_unique_lines(typed: DataFrame) -> DataFrame:
+    """The complete lines, each once, with how many `copies` there were.
 
     Completeness is a function of the grouped columns, so it is carried through
     the aggregate and filtered on its result. A filter on the grouping columns
@@ -104,7 +109,9 @@ def complete_unique_lines(typed: DataFrame) -> DataFrame:
     before the rows are spread across tasks.
     """
     flagged = typed.select(*LINE_COLUMNS, _complete().alias("_complete"))
-    return flagged.groupBy(*LINE_COLUMNS).agg(F.max("_complete").alias("_complete")).where("_complete").drop("_complete")
+    return flagged.groupBy(*LINE_COLUMNS).agg(
+        F.max("_complete").alias("_complete"), F.count(F.lit(1)).alias("copies")
+    ).where("_complete").drop("_complete")
 
 
 def flag_lines(unique: DataFrame) -> DataFrame:

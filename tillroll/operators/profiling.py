@@ -33,22 +33,24 @@ def null_profile(lines: DataFrame) -> DataFrame:
 
 
 def numeric_profile(lines: DataFrame) -> DataFrame:
-    """Count, mean, sample std, min, exact p50/p90/p99 and max of the three measures."""
-    rows = None
+    """Count, mean, sample std, min, exact p50/p90/p99 and max of the three measures.
+
+    Both passes, for moments and for percentiles, handle all measures at once.
+    """
+    moments = []
     for measure in NUMERIC_MEASURES:
-        moments = lines.agg(
-            F.count(measure).alias("count"),
-            F.avg(F.col(measure).cast("double")).alias("mean"),
-            F.stddev_samp(F.col(measure).cast("double")).alias("std"),
-            F.min(measure).cast("double").alias("min"),
-            F.max(measure).cast("double").alias("max"),
-        )
-        quantiles = exact_percentiles(lines, measure, [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
-        row = F.broadcast(moments).crossJoin(F.broadcast(quantiles)).select(
-            F.lit(measure).alias("measure"), "count", "mean", "std", "min", "p50", "p90", "p99", "max"
-        )
-        rows = row if rows is None else rows.unionByName(row)
-    return rows
+        number = F.col(measure).cast("double")
+        parts = (F.count(measure), F.avg(number), F.stddev_samp(number), F.min(number), F.max(number))
+        named = [part.alias(name) for part, name in zip(parts, ("count", "mean", "std", "min", "max"))]
+        moments.append(F.struct(F.lit(measure).alias("measure"), *named))
+    moments = lines.agg(F.array(*moments).alias("_all")).select(F.inline("_all"))
+    values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("decimal(28,4)").alias("value")) for m in NUMERIC_MEASURES])
+    quantiles = exact_percentiles(
+        lines.select(F.inline(values)), "value", [0.5, 0.9, 0.99], ["p50", "p90", "p99"], by=["measure"]
+    )
+    return moments.join(F.broadcast(quantiles), "measure", "left").select(
+        "measure", "count", "mean", "std", "min", "p50", "p90", "p99", "max"
+    )
 
 
 def approx_numeric_profile(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -40,22 +40,26 @@ def invoice_rollup(sales: DataFrame) -> DataFrame:
     )
 
 
-def monthly_kpis(sales: DataFrame, orders: DataFrame | None = None) -> DataFrame:
-    """Per month with eligible lines: revenue, lines, orders (in their first purchase month), AOV."""
-    orders = invoice_rollup(sales) if orders is None else orders
-    months = sales.groupBy(month_start("invoice_at").alias("month")).agg(
-        money_sum("line_revenue_gbp").alias("revenue_gbp"), F.count(F.lit(1)).alias("line_count")
-    )
-    order_months = orders.groupBy(month_start("order_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("order_count")
+def monthly_kpis(sales: DataFrame) -> DataFrame:
+    """Per month with eligible lines: revenue, lines, orders (in their first purchase month), AOV.
+
+    Lines are summed per invoice and month first. An invoice then gives its sums to their months, and itself
+    to the month of its first purchase, so that one reading of the lines serves both.
+    """
+    per_invoice = sales.groupBy("invoice_no", month_start("invoice_at").alias("month")).agg(
+        money_sum("line_revenue_gbp").alias("revenue"),
+        F.count(F.lit(1)).alias("lines"),
+        F.max(is_purchase()).alias("bought"),
     )
+    first = F.min(F.when(F.col("bought"), F.col("month"))).alias("first")
+    months = per_invoice.groupBy("invoice_no").agg(first, F.collect_list(F.struct("month", "revenue", "lines")).alias("months"))
+    months = months.select("first", F.inline("months"))
     return (
-        months.join(order_months, "month", "left")
-        .select(
-            "month",
-            "revenue_gbp",
-            "line_count",
-            F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
+        months.groupBy("month")
+        .agg(
+            money_sum("revenue").alias("revenue_gbp"),
+            F.sum("lines").alias("line_count"),
+            F.count_if(F.col("month") == F.col("first")).alias("order_count"),
         )
         .withColumn("average_order_value_gbp", safe_ratio("revenue_gbp", "order_count"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import normalize_country, normalize_description, normalize_invoice_no, normalize_stock_code
-from tillroll.operators import cleaning, customers, dashboard, profiling, quality, sales, star, summary, warehouse
+from tillroll.operators import baskets, cleaning, cohorts, customers, dashboard, profiling, quality, sales, star, summary, warehouse
 from tillroll.plans.batch import (
     csv_export,
     csv_scan,
@@ -39,8 +39,24 @@ def _stored_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(_lines(spark, tables_dir))
 
 
+def _priced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean lines for results that don't read descriptions: missing ones are not filled."""
+    return cleaning.priced_lines(_raw(spark, tables_dir))
+
+
+def _stored_priced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same, stored once for results that read them more than once."""
+    return materialize(_priced(spark, tables_dir))
+
+
 def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.eligible_sales(_lines(spark, tables_dir))
+    """Eligible lines without filled descriptions."""
+    return sales.eligible_sales(_priced(spark, tables_dir))
+
+
+def _described_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligible lines with filled descriptions, stored, as filling reads all lines first."""
+    return materialize(sales.eligible_sales(_lines(spark, tables_dir)))
 
 
 # Cleaning stages ---------------------------------------------------------------------------
@@ -124,7 +140,7 @@ def audit_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.audit_flags(_lines(spark, tables_dir))
+    return quality.audit_flags(_priced(spark, tables_dir))
 
 
 def integrity_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,7 +157,7 @@ def constraint_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.dim_date(_lines(spark, tables_dir))
+    return star.dim_date(_priced(spark, tables_dir))
 
 
 def dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,7 +165,7 @@ def dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.dim_customer(_lines(spark, tables_dir))
+    return star.dim_customer(_priced(spark, tables_dir))
 
 
 def fact_sales_line(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,7 +176,7 @@ def fact_sales_line(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def eligible_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _sales(spark, tables_dir)
+    return sales.eligible_sales(_lines(spark, tables_dir))
 
 
 def invoice_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,7 +188,7 @@ def monthly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.product_performance(_sales(spark, tables_dir))
+    return sales.product_performance(_described_sales(spark, tables_dir))
 
 
 def country_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,16 +200,16 @@ def repeat_customer_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_value_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.order_value_stats(sales.eligible_sales(_stored_lines(spark, tables_dir))).drop("_median_exact")
+    return sales.order_value_stats(sales.eligible_sales(_stored_priced(spark, tables_dir))).drop("_median_exact")
 
 
 def revenue_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = _sales(spark, tables_dir)
+    s = _described_sales(spark, tables_dir)
     return sales.revenue_leaders(sales.country_performance(s), sales.product_performance(s), sales.monthly_kpis(s))
 
 
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.top_products(sales.product_performance(_sales(spark, tables_dir)))
+    return sales.top_products(sales.product_performance(_described_sales(spark, tables_dir)))
 
 
 def top_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,30 +228,46 @@ def analysis_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rfm_base(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customers.rfm_base(_lines(spark, tables_dir)).drop("snapshot")
+    return customers.rfm_base(_stored_priced(spark, tables_dir)).drop("snapshot")
 
 
 def quartile_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customers.quartile_scores(customers.rfm_base(_lines(spark, tables_dir)))
+    base = materialize(customers.rfm_base(_stored_priced(spark, tables_dir)))
+    return customers.quartile_scores(base).select("customer_id", *customers.SCORES.values())
 
 
 def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customers.customer_rfm(_lines(spark, tables_dir))
+    return customers.customer_rfm(_stored_priced(spark, tables_dir))
 
 
 def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customers.customer_segments(customers.customer_rfm(_lines(spark, tables_dir)))
+    return customers.customer_segments(customers.customer_rfm(_stored_priced(spark, tables_dir)))
 
 
 def customer_revenue_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customers.customer_revenue_distribution(customers.rfm_base(_lines(spark, tables_dir)))
+    return customers.customer_revenue_distribution(customers.rfm_base(_stored_priced(spark, tables_dir)))
 
 
 def segment_country_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = _lines(spark, tables_dir)
+    lines = _stored_priced(spark, tables_dir)
     return customers.segment_country_kpis(lines, customers.customer_rfm(lines))
 
 
+def rfm_snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer scores and segments as of every month end."""
+    return cohorts.rfm_snapshot_history(_priced(spark, tables_dir))
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers buy again in each month after their first, and for how much."""
+    return cohorts.cohort_retention(_priced(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that customers often buy in one order."""
+    return baskets.products_bought_together(_priced(spark, tables_dir))
+
+
 # Warehouse -------------------------------------------------------------------------------------
 
 
@@ -281,35 +313,35 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def numeric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.numeric_profile(_stored_lines(spark, tables_dir))
+    return profiling.numeric_profile(_stored_priced(spark, tables_dir))
 
 
 def approx_numeric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.approx_numeric_profile(_lines(spark, tables_dir))
+    return profiling.approx_numeric_profile(_priced(spark, tables_dir))
 
 
 def flag_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.flag_breakdown(_lines(spark, tables_dir))
+    return profiling.flag_breakdown(_priced(spark, tables_dir))
 
 
 def country_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.country_line_counts(_lines(spark, tables_dir))
+    return profiling.country_line_counts(_priced(spark, tables_dir))
 
 
 def sliced_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.sliced_kpis(_lines(spark, tables_dir))
+    return dashboard.sliced_kpis(_stored_priced(spark, tables_dir))
 
 
 def approx_sliced_purchasers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.approx_sliced_purchasers(_lines(spark, tables_dir))
+    return dashboard.approx_sliced_purchasers(_priced(spark, tables_dir))
 
 
 def product_country_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.product_country_sales(_lines(spark, tables_dir))
+    return dashboard.product_country_sales(_priced(spark, tables_dir))
 
 
 def monthly_country_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.monthly_country_kpis(_lines(spark, tables_dir))
+    return dashboard.monthly_country_kpis(_priced(spark, tables_dir))
 
 
 def workbook_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

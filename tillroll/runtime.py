@@ -50,11 +50,10 @@ def new_run_id() -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by a reliable checkpoint when a shared folder is set.
+    """Write a result to the shared checkpoint folder and read it back.
 
-    Without a checkpoint folder the plan stays lazy: results are the same, the
-    upstream work may simply run again for each action.
+    That cuts its lineage, so a lost executor costs no earlier work, and readers fetch only the columns they need.
     """
-    if checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    path = f"{require_checkpoint_root(df.sparkSession).rstrip('/')}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
