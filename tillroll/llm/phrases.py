@@ -9,16 +9,19 @@ such bounds first, and from ever more pairs until enough survivors lie above all
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.hash_table import PARTS, HashTable, build, merged, parts
 from tillroll.llm.names import mixed, prefix_sums, run_names, span_names, text_pieces, word_spans
-from tillroll.llm.storage import id_filter, may_contain, stored
+from tillroll.llm.storage import id_filter, may_contain, shared_folder, stored
 
 NO_LANGUAGE = "und"
 MIN_COUNT = 10
@@ -33,8 +36,13 @@ GROWTH = 8
 STEP = 1_000
 #: Different phrases that a task gathers before it passes them on.
 PART_PHRASES = 500_000
+#: Names of pairs that a task gathers before it passes them on, and bytes of names in a part of their table.
+PART_NAMES = 4_000_000
+SHARD_BYTES = 32_000_000
+#: Texts that are named at a time.
+ROWS = 500
 #: Each language's best phrases are chosen in so many parts first.
-PARTS = 64
+RANKING_PARTS = 64
 
 _MARKS = np.zeros(256, bool)
 _MARKS[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -67,6 +75,31 @@ class _Counts:
         return pa.record_batch(columns, ["lang", "phrase", "name", "a"])
 
 
+def _named_words(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Yield for runs of texts: their bytes, each word's start, end, row and name, and whether the next is in its piece."""
+    langs = batch.column("lang").dictionary_encode()
+    salts = [hashlib.md5(lang.encode()).digest()[:8] for lang in langs.dictionary.to_pylist()]
+    salts = np.frombuffer(b"".join(salts), np.uint64)[langs.indices.to_numpy()]
+    for at in range(0, len(batch), ROWS):
+        for row, data, offsets in text_pieces(batch.column("text")[at : at + ROWS]):
+            starts, ends, first = word_spans(_WORDS[data], offsets)
+            rows = np.repeat(np.arange(at + row, at + row + len(first) - 1), np.diff(first))
+            names = mixed(span_names(prefix_sums(data, fold_case=True), starts, ends) + salts[rows])
+            marks = np.cumsum(_MARKS[data], dtype=np.int32)
+            joined = np.zeros(len(starts), bool)
+            joined[:-1] = (marks[starts[1:]] == marks[ends[:-1] - 1]) & (rows[1:] == rows[:-1])
+            yield data, starts, ends, rows, names, joined
+
+
+def _starts(wanted: np.ndarray, joined: np.ndarray, length: int) -> np.ndarray:
+    """Where phrases of `length` words start that are wanted and lie in one piece."""
+    count = max(0, len(joined) - length + 1)
+    found = wanted[:count].copy()
+    for step in range(length - 1):
+        found &= joined[step : step + count]
+    return np.flatnonzero(found)
+
+
 def _count(texts: DataFrame, length: int, wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """Count phrases of `length` words per language.
 
@@ -76,32 +109,21 @@ def _count(texts: DataFrame, length: int, wanted: Callable[[np.ndarray], np.ndar
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = _Counts()
         for batch in batches:
-            langs = batch.column("lang").dictionary_encode()
-            salts = [hashlib.md5(lang.encode()).digest()[:8] for lang in langs.dictionary.to_pylist()]
-            salts = np.frombuffer(b"".join(salts), np.uint64)[langs.indices.to_numpy()]
-            for row, data, offsets in text_pieces(batch.column("text")):
-                spaced = _WORDS[data]
-                starts, ends, first = word_spans(spaced, offsets)
-                if len(starts) < length:
+            for data, starts, ends, rows, words, joined in _named_words(batch):
+                at = _starts(wanted(words), joined, length)
+                if not len(at):
                     continue
-                texts_of = np.repeat(np.arange(row, row + len(first) - 1), np.diff(first))
-                words = mixed(span_names(prefix_sums(data, fold_case=True), starts, ends) + salts[texts_of])
-                marks = np.cumsum(_MARKS[data])
-                joined = (marks[starts[1:]] == marks[ends[:-1] - 1]) & (texts_of[1:] == texts_of[:-1])
-                at = wanted(words)[: len(words) - length + 1].copy()
-                for step in range(length - 1):
-                    at &= joined[step : step + len(at)]
-                at = np.flatnonzero(at)
                 names = words if length == 1 else run_names(words, length)
                 names, one, often = np.unique(names[at], return_index=True, return_counts=True)
                 one = at[one]
+                spaced = _WORDS[data]
                 solid = np.frombuffer(spaced[~_blank(spaced)].tobytes().lower(), np.uint8)
                 edges = np.concatenate([[0], np.cumsum(ends - starts)])
                 buffers = [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(solid)]
                 spelled = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
                 phrases = [spelled.take(pa.array(one + step)) for step in range(length)]
                 phrases = pc.binary_join_element_wise(*phrases, pa.scalar(b" ", pa.large_binary()))
-                counts.add(names, often, batch.column("lang").take(pa.array(texts_of[one])), phrases)
+                counts.add(names, often, batch.column("lang").take(pa.array(rows[one])), phrases)
                 if counts.size > PART_PHRASES:
                     yield counts.batch()
         if counts.size:
@@ -111,6 +133,55 @@ def _count(texts: DataFrame, length: int, wanted: Callable[[np.ndarray], np.ndar
     return found.agg(F.sum("a").alias("a"))
 
 
+def _common_pairs(texts: DataFrame, common_words: np.ndarray, words: int, min_count: int) -> HashTable:
+    """A table of the names of all pairs that occur `min_count` times.
+
+    Most pairs are rare. They are counted by name alone, in sorted arrays, and never written out as text.
+    """
+    bits = (12 * words // SHARD_BYTES).bit_length()
+    folder = f"{shared_folder(texts.sparkSession)}/common-pairs-{uuid.uuid4().hex}"
+
+    def batch_of(names: list[np.ndarray]) -> pa.RecordBatch:
+        found, often = np.unique(np.concatenate(names), return_counts=True)
+        columns = zip(*parts(found, often, bits))
+        types = (pa.int32(), pa.binary(), pa.binary())
+        return pa.record_batch([pa.array(x, kind) for x, kind in zip(columns, types)], ["shard", "names", "amounts"])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            for *_, names, joined in _named_words(batch):
+                at = _starts(_in_a_row(names, common_words, 2), joined, 2)
+                if len(at):
+                    waiting.append(run_names(names, 2)[at])
+                    size += len(at)
+                if size > PART_NAMES:
+                    yield batch_of(waiting)
+                    waiting, size = [], 0
+        if size:
+            yield batch_of(waiting)
+
+    def keep(group: pd.DataFrame) -> pd.DataFrame:
+        names = np.frombuffer(b"".join(group["names"]), np.uint64)
+        names, often = merged(names, np.frombuffer(b"".join(group["amounts"]), np.float32))
+        often_enough = often >= min_count
+        rows = parts(names[often_enough], often[often_enough], bits)
+        return pd.DataFrame(rows, columns=["shard", "names", "amounts"])
+
+    common = texts.mapInArrow(read, PARTS).groupBy("shard").applyInPandas(keep, PARTS)
+    build(common, folder, bits, 1).agg(F.sum("size")).collect()
+    return HashTable(folder, bits, 1)
+
+
+def _in_a_row(names: np.ndarray, known: np.ndarray, length: int) -> np.ndarray:
+    """Where `length` names in a row may be known; the last places are not to be used."""
+    found = may_contain(known, names.view(np.int64))
+    out = found.copy()
+    for step in range(1, length):
+        out[:-step] &= found[step:]
+    return out
+
+
 def _blank(data: np.ndarray) -> np.ndarray:
     return (data == 32) | (data == 9)
 
@@ -144,7 +215,7 @@ def _thresholds(pairs: DataFrame, wanted: int) -> DataFrame:
 def _best(phrases: DataFrame, top: int) -> DataFrame:
     """The first `top` phrases of each language by score, count and text, with their rank."""
     order = (F.desc("score"), F.desc("a"), F.asc("phrase"))
-    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANKING_PARTS))
     some = phrases.withColumn("part", part)
     some = some.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order)))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")
@@ -169,19 +240,18 @@ def mine_phrases(documents: DataFrame, top: int = TOP, min_count: int = MIN_COUN
     words = all_words.where(F.col("a") >= min_count)
     common_words = id_filter(words, "name")
 
-    def common(names: np.ndarray, known: np.ndarray, length: int) -> np.ndarray:
-        """Where `length` names in a row are all known, among as many places as there are names."""
-        found = may_contain(known, names.view(np.int64))
-        out = found.copy()
-        for step in range(1, length):
-            out[:-step] &= found[step:]
+    n = totals.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common_pairs = _common_pairs(texts, common_words, n, min_count)
+
+    def pair_is_common(words: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(words), bool)
+        out[:-1] = common_pairs.find(run_names(words, 2))[:, 0] > 0
         return out
 
-    pairs = _count(texts, 2, lambda words: common(words, common_words, 2)).where(F.col("a") >= min_count)
+    pairs = _count(texts, 2, pair_is_common).where(F.col("a") >= min_count)
     pairs = _with_count(_with_count(pairs, _part(0, 0), words, "l"), _part(1, 1), words, "r")
     bound = F.expr(f"({SCALE} * cast(a as decimal(19, 0))) div l")
     pairs = stored(pairs.withColumns({"score": _score("a", "l", "r"), "bound": bound}), "pairs")
-    common_pairs = id_filter(pairs, "name")
 
     waiting, frontier, settled = totals.select("lang"), FIRST_FRONTIER * top, []
     while True:
@@ -196,8 +266,11 @@ def mine_phrases(documents: DataFrame, top: int = TOP, min_count: int = MIN_COUN
         def open_at(words: np.ndarray, grown=grown, ended=ended) -> np.ndarray:
             names = run_names(words, 2).view(np.int64)
             out = np.zeros(len(words), bool)
-            out[: len(names) - 1] = may_contain(grown, names[:-1]) | may_contain(ended, names[1:])
-            out[: len(names)] &= common(names, common_pairs, 2)
+            out[: max(0, len(names) - 1)] = may_contain(grown, names[:-1]) | may_contain(ended, names[1:])
+            # All parts of a common phrase are common.
+            at = np.flatnonzero(out)
+            pairs = common_pairs.find(names.view(np.uint64)[np.concatenate([at, at + 1])])[:, 0] > 0
+            out[at] = pairs[: len(at)] & pairs[len(at) :]
             return out
 
         triples = _count(texts, 3, open_at).where(F.col("a") >= min_count)
