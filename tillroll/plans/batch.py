@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, customers, quality, sales, star, summary, warehouse
+from tillroll.operators import cleaning, customers, quality, repair, sales, star, summary, warehouse
 from tillroll.runtime import materialize, new_run_id, output_root
 from tillroll.schemas import CLEAN_LINE
 from tillroll.sources import catalog, files
@@ -197,6 +197,32 @@ def quality_gated_publish(spark: SparkSession, tables_dir: str, namespace: str =
     return catalog.gated_publish(spark, _materialized_star(spark, tables_dir, work), namespace)
 
 
+def warehouse_repair(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Repair the loaded star; returns the repaired fact.
+
+    Writes the fact, its three dimensions and the lines that can't be repaired to a new run folder; the loaded
+    tables stay as they are. Raises an error if the written tables still break a rule.
+    """
+    wh = read_warehouse(spark, tables_dir)
+    run = files.run_path(out_root or f"{output_root(spark)}/warehouse_repair", new_run_id())
+
+    def written(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{run}/{name}")
+        return spark.read.parquet(f"{run}/{name}")
+
+    lines, lost = repair.split_fact(wh["fact_line"])
+    written("quarantined_lines", lost)
+    fact = written("fact_sales_line", repair.repair_fact(lines))
+    parts = repair.repair_dimensions(fact, wh["dim_product"], wh["dim_customer"])
+    dims = {name: written(name, df) for name, df in parts.items()}
+    rules = quality.constraint_checks(dims["dim_date"], dims["dim_product"], dims["dim_customer"], fact)
+    facts = quality.integrity_checks(fact, dims["dim_product"], dims["dim_date"]).where("check_name != 'fact_rows'")
+    broken = rules.where("violation_count > 0").select("rule").union(facts.where("issue_count > 0").select("check_name"))
+    if names := [row[0] for row in broken.collect()]:
+        raise RuntimeError(f"the repaired warehouse in {run} still breaks: {', '.join(names)}")
+    return fact
+
+
 WAREHOUSE_RESULTS = [
     "kpi_overview",
     "monthly_trend",

@@ -20,6 +20,7 @@ from tillroll.plans.batch import (
     quality_report,
     retail_batch_run,
     star_publish,
+    warehouse_repair,
     warehouse_sql_report,
 )
 from tillroll.runtime import materialize

@@ -4,9 +4,7 @@ The stream normalises, parses and drops incomplete lines, removes repeats
 against every line seen so far (keyed state in the checkpoint), flags and
 prices them, and appends them to a Parquet store through the file sink, whose
 commit log makes each micro-batch land exactly once. Description filling needs
-the votes of all lines, so it is applied when the store is read; monthly KPIs
-are computed from the store the same way, so a late line counts in its own
-month and an invoice's order month moves when an earlier line arrives.
+the votes of all lines, so it is applied when the store is read.
 
 Deduplication state grows with the distinct lines; on a cluster use the RocksDB
 state store provider so the state lives on local disk rather than the heap.
@@ -19,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators import cleaning, sales
+from tillroll.operators import cleaning
 from tillroll.schemas import CLEAN_LINE, LINE_COLUMNS, RAW_SHEET, REQUIRED_COLUMNS
 
 PRICED_LINE = T.StructType(CLEAN_LINE.fields)
@@ -66,8 +64,3 @@ def clean_lines_from_store(spark: SparkSession, store: str) -> DataFrame:
     """The clean lines of everything the stream has committed, descriptions filled."""
     priced = spark.read.schema(PRICED_LINE).parquet(store)
     return cleaning.fill_descriptions(priced)
-
-
-def monthly_kpis_from_store(spark: SparkSession, store: str) -> DataFrame:
-    """Monthly KPIs of everything the stream has committed."""
-    return sales.monthly_kpis(sales.eligible_sales(clean_lines_from_store(spark, store))).orderBy("month")
