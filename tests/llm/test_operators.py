@@ -10,10 +10,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tillroll.llm import decontamination, language_model, license_scan, outliers, packing, quality_net, repeats
 from tillroll.llm import shingle_join, toxicity, web_archive
-from tillroll.llm.tokens import WordEncoder, vocabulary_path
+from tillroll.llm.tokens import TextEncoder, vocabulary_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, row string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -206,10 +207,20 @@ def test_archive_round_trip(spark, tmp_path):
     assert Counter((r.fields["WARC-Record-ID"], r.content) for r in back) == Counter((r.record_id, r.content) for r in records.collect())
 
 
+def test_ids_equal_those_of_the_whole_tokenizer():
+    tokenizer = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    encoder, pick = TextEncoder(vocabulary_path()), random.Random(1)
+    texts = ["", "<|endoftext|> x", "x" * 100_000, " " * 100_000 + "a", "é" * 50_000]
+    texts += ["".join(pick.choices(" \n\t\r'sdtlvrem!.,a1é漢\u3000\xa0\x0b\x1c\x85\u200b", k=pick.randint(1, 40))) for _ in range(5_000)]
+    for text in texts:
+        assert np.frombuffer(encoder.ids(text), "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_token_once(documents, nothing, monkeypatch):
     monkeypatch.setattr(packing, "BUCKET_TOKENS", 9_000)
-    encoder = WordEncoder(vocabulary_path())
-    texts = {row.doc_id: np.frombuffer(encoder.whole(row.text or "") + b"\1\0", "<u2").astype("<u4") for row in documents.collect()}
+    encoder = TextEncoder(vocabulary_path())
+    texts = {row.doc_id: np.frombuffer(encoder.ids(row.text or "") + b"\1\0", "<u2").astype("<u4") for row in documents.collect()}
     pieces = packing.pack_documents(documents, vocabulary_path()).toPandas()
     for piece in pieces.itertuples():
         ids = texts[None if np.isnan(piece.doc_id) else int(piece.doc_id)]

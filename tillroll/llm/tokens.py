@@ -1,80 +1,38 @@
-"""Token ids of whole texts, with one encoding per different word."""
+"""Token ids of whole texts, from a byte-level vocabulary given as a file of ranks."""
 
 from __future__ import annotations
 
+import base64
 import os
 from functools import lru_cache
 
-import numpy as np
+#: How the vocabulary's texts were cut before their bytes were joined: words, numbers, marks and white space.
+PATTERN = r"""'(?:[smdt]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
-#: Different words remembered by a worker before it starts afresh.
-MAX_WORDS = 1_000_000
-MARKS = ".,;:!?#*$%&|()"
 
-
-def vocabulary_path(file: str = "byte_bpe_50k.json") -> str:
+def vocabulary_path(file: str = "byte_bpe_50k.tiktoken") -> str:
     """A vocabulary file in the folder named by TOKENIZER_DIR."""
     return os.path.join(os.environ["TOKENIZER_DIR"], file)
 
 
-def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, "<u2").tobytes()
-
-
-class WordEncoder:
-    """Gives the ids of texts as little-endian unsigned 16-bit values.
-
-    A byte-level vocabulary never joins characters over a single space, so texts are cut there and
-    every different word is encoded once. Texts with other gaps at spaces are encoded as a whole.
-    """
+class TextEncoder:
+    """Gives the ids of texts as little-endian unsigned 16-bit values; strings of special tokens are plain text."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        if self.tokenizer.get_vocab_size() > 1 << 16:
+        with open(path, "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        if max(ranks.values()) >= 1 << 16:
             raise ValueError("the vocabulary has more than 65,536 ids")
-        self.known: dict[str, bytes] = {}
-        self.marks: dict[str, bytes] = {}
-
-    def whole(self, text: str) -> bytes:
-        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words. Marks after a word's last letter are never joined to it, so they are encoded apart."""
-        stems = [word.rstrip(MARKS) for word in words]
-        stems = [stem if stem[-1:].isalpha() else word for stem, word in zip(stems, words)]
-        new = list({stem for stem in stems if stem not in self.known})
-        found = self.tokenizer.encode_batch_fast([" " + stem for stem in new], add_special_tokens=False)
-        self.known.update((stem, _packed(x.ids)) for stem, x in zip(new, found))
-        for stem, word in zip(stems, words):
-            if len(stem) < len(word):
-                marks = word[len(stem) :]
-                if marks not in self.marks:
-                    self.marks[marks] = self.whole(marks)
-                self.known[word] = self.known[stem] + self.marks[marks]
+        self.encoding = Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, text: str) -> bytes:
-        """The ids of a text; the same as the tokenizer gives for it as a whole."""
-        first, *words = text.split(" ")
-        if not words or not first or first[-1].isspace():
-            return self.whole(text)
-        try:
-            return self.whole(first) + b"".join(map(self.known.get, words))
-        except TypeError:  # a word is new
-            new = list({word for word in words if word not in self.known})
-        if any(not word or word[0].isspace() or word[-1].isspace() for word in new):
-            return self.whole(text)
-        if len(self.known) > MAX_WORDS:
-            self.known.clear()
-            self.marks.clear()
-            new = list(set(words))
-        self._learn(new)
-        return self.whole(first) + b"".join(map(self.known.get, words))
+        """The ids of a text; one call joins them, whatever its length."""
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u2").tobytes()
 
 
 @lru_cache(maxsize=1)
-def shared_encoder(path: str) -> WordEncoder:
-    """The encoder that all tasks of one worker use, so that later tasks know the words of earlier ones."""
-    return WordEncoder(path)
+def shared_encoder(path: str) -> TextEncoder:
+    """The encoder that all tasks of one worker use."""
+    return TextEncoder(path)
