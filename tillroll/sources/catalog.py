@@ -12,8 +12,25 @@ STAR_NAMESPACE = "retail_analytics"
 STAR_ORDER = ["dim_date", "dim_product", "dim_customer", "fact_sales_line"]
 
 
+def _detail(spark: SparkSession, table: str, name: str) -> str | None:
+    if not spark.catalog.tableExists(table):
+        return None
+    found = spark.sql(f"DESCRIBE FORMATTED {table}").where(F.col("col_name") == name).first()
+    return found["data_type"] if found else None
+
+
+def _forget(spark: SparkSession, table: str) -> None:
+    """Take a table out of the catalog without touching its files."""
+    if _detail(spark, table, "Type") == "MANAGED":
+        raise ValueError(f"{table} owns its files, and dropping it would delete them; drop it by hand to publish")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def _point(spark: SparkSession, table: str, path: str) -> None:
-    """Let the catalog's table read from a folder; no table's files are touched."""
+    """Let the catalog's table read from a folder, with the folder's columns; no table's files are touched."""
+    columns = spark.read.parquet(path).dtypes
+    if spark.catalog.tableExists(table) and spark.table(table).dtypes != columns:
+        _forget(spark, table)
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
     else:
@@ -21,18 +38,12 @@ def _point(spark: SparkSession, table: str, path: str) -> None:
     spark.catalog.refreshTable(table)
 
 
-def _location(spark: SparkSession, table: str) -> str | None:
-    if not spark.catalog.tableExists(table):
-        return None
-    detail = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first()
-    return detail["data_type"] if detail else None
-
-
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], namespace: str) -> DataFrame:
     """Publish all tables or none, replacing earlier ones; row counts are read back.
 
     Every table is first written to a new folder below the warehouse. Only then does the catalog
-    point to the new folders. If that fails midway, it points to the earlier ones again.
+    point to the new folders. If that fails midway, it points to the earlier ones again, and tables that
+    did not exist before are taken out.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{namespace}-{new_run_id()}"
@@ -41,7 +52,7 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], namespace:
             # Files sorted by date key keep row-group statistics tight for date filters.
             df = df.sortWithinPartitions("date_key")
         df.write.parquet(f"{root}/{name}")
-    earlier = {name: _location(spark, f"{namespace}.{name}") for name in tables}
+    earlier = {name: _detail(spark, f"{namespace}.{name}", "Location") for name in tables}
     try:
         for name in tables:
             _point(spark, f"{namespace}.{name}", f"{root}/{name}")
@@ -49,6 +60,8 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], namespace:
         for name, path in earlier.items():
             if path:
                 _point(spark, f"{namespace}.{name}", path)
+            else:
+                _forget(spark, f"{namespace}.{name}")
         raise
     counts = [
         spark.table(f"{namespace}.{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
