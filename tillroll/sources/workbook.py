@@ -13,6 +13,7 @@ import re
 import zipfile
 from collections.abc import Iterator
 from decimal import Decimal
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -123,7 +124,11 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int, dict[str, str | None]
         header: dict[int, str] | None = None
         with z.open(_first_sheet(z)) as sheet:
             next_row = 1
-            for _, elem in ET.iterparse(sheet, events=("end",)):
+            rows = None
+            for event, elem in ET.iterparse(sheet, events=("start", "end")):
+                if event == "start":
+                    rows = elem if elem.tag == _tag("sheetData") else rows
+                    continue
                 if elem.tag != _tag("row"):
                     continue
                 row_no = int(elem.get("r", next_row))
@@ -154,7 +159,7 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int, dict[str, str | None]
                     else:
                         text = number_text(v.text)
                     cells[col] = text
-                elem.clear()
+                rows.clear()  # the parser would keep every row that it has read
                 if header is None:
                     header = cells
                     continue
@@ -163,13 +168,23 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int, dict[str, str | None]
                 yield row_no, {name: cells.get(col) for col, name in header.items()}
 
 
+#: Rows that a task decodes before it passes them on.
+ROWS_PER_CHUNK = 10_000
+
+
 def _decode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = []
-        for path, content in zip(batch["path"], batch["content"]):
-            for row_no, values in decode_workbook(bytes(content)):
-                out.append([path, row_no] + [values.get(c) for c in RAW_COLUMNS])
-        yield pd.DataFrame(out, columns=["path", "sheet_row"] + RAW_COLUMNS).astype({"sheet_row": "int32"})
+    """Rows of all files in chunks, so that decoded rows don't add up in memory.
+
+    Spark hands over the bytes of up to `spark.sql.execution.arrow.maxRecordsPerBatch` files at once; lower it for large files.
+    """
+    rows = (
+        [path, row_no, *map(values.get, RAW_COLUMNS)]
+        for batch in batches
+        for path, content in zip(batch["path"], batch["content"])
+        for row_no, values in decode_workbook(bytes(content))
+    )
+    while chunk := list(islice(rows, ROWS_PER_CHUNK)):
+        yield pd.DataFrame(chunk, columns=["path", "sheet_row", *RAW_COLUMNS]).astype({"sheet_row": "int32"})
 
 
 def scan_workbooks(files: DataFrame) -> DataFrame:
