@@ -70,6 +70,24 @@ def test_similar_documents_match_all_pairs(documents, nothing):
     assert shingle_join.link_similar(nothing).count() == 0
 
 
+@pytest.mark.parametrize("part_shingles, bucket_keys", [(40, 50), (2_048, 2_000_000)])
+def test_long_texts_are_joined_by_parts(spark, monkeypatch, part_shingles, bucket_keys):
+    monkeypatch.setattr(shingle_join, "PART_SHINGLES", part_shingles)
+    monkeypatch.setattr(shingle_join, "BUCKET_KEYS", bucket_keys)
+    pick = random.Random(5)
+    rows = []
+    for group in range(30):
+        base = [f"g{group}w{i}" for i in range(pick.choice([30, 45, 300, 400, 2_500]))]
+        for _ in range(3):
+            # Cut at one end, copies lie on both sides of the similarity and of the sizes that divide texts.
+            rows.append((len(rows), " ".join(base[: int(len(base) * pick.uniform(0.6, 1))])))
+    sets = [shingles(text) for _, text in rows]
+    links = [{b for b in range(len(rows)) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])} for a in range(len(rows))]
+    found = shingle_join.link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    different = [{sets[b] for b in links[a]} - {sets[a]} for a in range(len(rows))]
+    assert {row.doc_id: row.n_links for row in found} == {a: len(different[a]) for a in range(len(rows))}
+
+
 def test_links_within_a_group_are_counted(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "BLOCK_SETS", 12)
     pick = random.Random(8)

@@ -7,6 +7,9 @@ documents at most that of their upper corners. Pairs that these bounds leave are
 Boxes of unrelated texts overlap in so many dimensions, so one tree over all documents would compare
 most pairs. The points are dealt first into cells of documents that share one of their rarest
 shingles, enough of them that no similar pair is missed, and every cell is a tree of its own.
+
+Counts of many shingles in few groups are much alike for any two texts. So long texts are divided by
+shingle into parts, each a point of its own: similar texts have at least one pair of similar parts.
 """
 
 from __future__ import annotations
@@ -32,6 +35,10 @@ FINE_GROUPS = 1024
 #: A coordinate of this value stands for any larger one as well.
 FULL = 255
 FANOUT = 8
+#: A text with at least so many shingles is divided into FANOUT parts, and they again while they are as large.
+PART_SHINGLES = 2_048
+#: Keys are searched for repeats in buckets of about so many.
+BUCKET_KEYS = 2_000_000
 #: Cells of the table that tells common shingles; its size doesn't depend on the data.
 COMMON_BITS = 20
 SLICES = 64
@@ -83,34 +90,125 @@ def _point(shingles: np.ndarray, groups: int) -> bytes:
     return np.minimum(counts, FULL).astype(np.uint8).tobytes()
 
 
+def _parts(shingles: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Numbered parts of a text's shingles; similar texts have similar parts of one number.
+
+    Of two similar texts, the shared shingles are a large enough share in at least one part, since they are
+    in all parts together. A text near the next division has its parts too, for similar texts beyond it.
+    """
+    parts = 1
+    while len(shingles) >= PART_SHINGLES * parts:
+        parts *= FANOUT
+    near_next = 100 * len(shingles) >= SIMILAR_PERCENT * PART_SHINGLES * parts
+    for count in (parts, parts * FANOUT) if near_next else (parts,):
+        place = (shingles >> np.uint64(8)) & np.uint64(count - 1)
+        for part in range(count):
+            yield count + part, shingles[place == part] if count > 1 else shingles
+
+
 def _profiles(documents: DataFrame, common: np.ndarray) -> DataFrame:
-    """Each text's set size and name, its rarest shingles, and its point.
+    """Each text's set size and name, in a row for each part with its rarest shingles and its point.
 
-    A similar document has at least the shared percentage of a text's shingles. So it shares one of
+    A similar part has at least the shared percentage of a part's shingles. So it shares one of
     the others and one more, whichever order all texts are put in; common shingles come last.
+    The first `rare` keys are ordinary shingles. One row of each text is its `head`.
     """
+    schema = "doc_id long, n_shingles long, node long, head boolean, part int, size int, rare int, keys array<long>, point binary"
+    names = [column.split()[0] for column in schema.split(", ")]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.binary()]
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                sizes, nodes, keys, points = [], [], [], []
-                for shingles in shingle_sets(part.column("text"), SHINGLE_WORDS):
-                    size = len(shingles)
-                    often = common[(shingles >> np.uint64(64 - COMMON_BITS)).astype(np.int64)]
-                    ordered = shingles[np.argsort(often, kind="stable")] if often.any() else shingles
-                    sizes.append(size)
-                    nodes.append(_signature(shingles))
-                    keys.append(ordered[: size - -(-SIMILAR_PERCENT * size // 100) + 1].view(np.int64) if size else [])
-                    points.append(_point(shingles, GROUPS))
-                columns = [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
-                yield pa.record_batch([part.column("doc_id"), *columns, pa.array(points, pa.binary())], NAMES)
-
-    schema = "doc_id long, n_shingles long, node long, keys array<long>, point binary"
-    NAMES = [column.split()[0] for column in schema.split(", ")]
+                texts = batch.slice(at, 500)
+                rows = []
+                for doc_id, whole in zip(texts.column("doc_id").to_pylist(), shingle_sets(texts.column("text"), SHINGLE_WORDS)):
+                    node, head = _signature(whole), True
+                    for part, shingles in _parts(whole):
+                        size = len(shingles)
+                        if not size and not head:
+                            continue
+                        often = common[(shingles >> np.uint64(64 - COMMON_BITS)).astype(np.int64)]
+                        length = size - -(-SIMILAR_PERCENT * size // 100) + 1 if size else 0
+                        ordered = (shingles[np.argsort(often, kind="stable")] if often.any() else shingles)[:length]
+                        # Parts of another division have other keys.
+                        keys = (ordered + np.uint64(part.bit_length() - 1)).view(np.int64)
+                        rare = min(length, size - np.count_nonzero(often))
+                        rows.append((doc_id, len(whole), node, head, part, size, rare, keys, _point(shingles, GROUPS)))
+                        head = False
+                columns = zip(*rows) if rows else [()] * len(names)
+                yield pa.record_batch([pa.array(column, kind) for column, kind in zip(columns, types)], names)
+
     return documents.mapInArrow(profile, schema)
 
 
+def _repeated_keys(parts: DataFrame, buckets: int) -> DataFrame:
+    """Rows (key, members, node, part, size) for every key that several parts have, from columns node, part, size and keys.
+
+    Most keys occur once. They are sent in arrays and dropped at their bucket, so they never become rows.
+    """
+
+    def dealt(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        node, part, size = (np.concatenate([b.column(name).to_numpy() for b in batches]) for name in ("node", "part", "size"))
+        keys = np.concatenate([b.column("keys").flatten().to_numpy() for b in batches])
+        counts = np.concatenate([b.column("keys").value_lengths().to_numpy() for b in batches])
+        bucket = np.mod(keys, buckets)
+        order = np.argsort(bucket, kind="stable")
+        bucket, owner = bucket[order], np.repeat(np.arange(len(node)), counts)[order]
+        runs = np.flatnonzero(np.concatenate([[True], (np.diff(bucket) != 0) | (np.diff(owner) != 0)]))
+        first = np.flatnonzero(np.concatenate([[True], np.diff(bucket) != 0]))
+        in_runs = pa.array(np.append(np.searchsorted(runs, first), len(runs)), pa.int32())
+        columns = [values[owner[runs]] for values in (node, part, size)] + [np.diff([*runs, len(keys)]).astype(np.int32)]
+        lists = [pa.ListArray.from_arrays(in_runs, pa.array(values)) for values in columns]
+        own = pa.ListArray.from_arrays(pa.array(np.append(first, len(keys)), pa.int32()), pa.array(keys[order]))
+        return pa.record_batch([pa.array(bucket[first]), own, *lists], ["bucket", "keys", "node", "part", "size", "run"])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            held += len(batch.column("keys").flatten())
+            if held >= BUCKET_KEYS:
+                yield dealt(waiting)
+                waiting, held = [], 0
+        if held:
+            yield dealt(waiting)
+
+    def find(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, run = np.concatenate(rows["keys"].to_list()), np.concatenate(rows["run"].to_list())
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        members = np.diff(np.append(first, len(keys)))
+        members = np.repeat(members, members)
+        repeated = members > 1
+        owner = np.repeat(np.arange(len(run)), run)[order[repeated]]
+        ends = {name: np.concatenate(rows[name].to_list())[owner] for name in ("node", "part", "size")}
+        return pd.DataFrame({"key": keys[repeated], "members": members[repeated], **ends})
+
+    arrays = "bucket long, keys array<long>, node array<long>, part array<int>, size array<int>, run array<int>"
+    sent = parts.select("node", "part", "size", "keys").mapInArrow(deal, arrays)
+    return sent.groupBy("bucket").applyInPandas(find, "key long, members long, node long, part int, size int")
+
+
+def _cells(profiles: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Rows (key, members, node, part, size) of all cells with several members, each set standing for its copies."""
+
+    def each_once(rows: DataFrame) -> DataFrame:
+        return rows.join(nodes, ["node", "doc_id"]).dropDuplicates(["node", "doc_id", "part"])
+
+    buckets = (profiles.agg(F.sum("rare")).first()[0] or 0) // BUCKET_KEYS + 1
+    columns = ["node", "doc_id", "part", "size"]
+    ordinary = profiles.where("rare > 0").select(*columns, F.slice("keys", F.lit(1), F.col("rare")).alias("keys"))
+    # A common key may be in any share of all texts, so its rows are counted before they are sent.
+    common = profiles.where("size(keys) > rare")
+    common = common.select(*columns, F.slice("keys", F.col("rare") + 1, F.size("keys")).alias("keys"))
+    common = each_once(common).select(F.explode("keys").alias("key"), "node", "part", "size")
+    counts = common.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    common = common.join(counts, "key").select("key", "members", "node", "part", "size")
+    return _repeated_keys(each_once(ordinary), buckets).unionByName(common)
+
+
 def _shared_bound(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The most shingles that points or boxes can share: the sum of their smaller coordinates."""
     smaller = np.minimum(a, b)
@@ -168,16 +266,16 @@ def _tree_join(cells: DataFrame) -> DataFrame:
     buckets = -(-rows.count() // TREE_ROWS) or 1
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["cell", "n_shingles", "node"], ignore_index=True)
+        rows = rows.sort_values(["cell", "size", "node"], ignore_index=True)
         point = np.frombuffer(b"".join(rows["point"]), np.uint8).reshape(-1, GROUPS)
         node = rows["node"].to_numpy()
-        columns = (rows[name].to_numpy() for name in ("cell", "component", "n_shingles"))
+        columns = (rows[name].to_numpy() for name in ("cell", "component", "size"))
         found = [np.stack([node[a], node[b]], 1) for a, b in tree_pairs(*columns, point)]
         pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
         return pd.DataFrame(np.unique(np.sort(pairs, 1), axis=0), columns=["a", "b"])
 
     bucket = F.pmod("cell", F.lit(buckets)).alias("bucket")
-    dealt = rows.select("cell", "component", "n_shingles", "node", "point").groupBy(bucket)
+    dealt = rows.select("cell", "component", "size", "node", "point").groupBy(bucket)
     return dealt.applyInPandas(join, "a long, b long").distinct()
 
 
@@ -201,9 +299,9 @@ def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> tuple
                     pa.array([_point(x >> np.uint64(8), FINE_GROUPS) for x in sets], pa.binary()),
                     pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64())),
                 ]
-                yield pa.record_batch(columns, ["node", "doc_id", "n_shingles", "point", "shingles"])
+                yield pa.record_batch(columns, ["node", "doc_id", "size", "point", "shingles"])
 
-    schema = "node long, doc_id long, n_shingles long, point binary, shingles array<long>"
+    schema = "node long, doc_id long, size long, point binary, shingles array<long>"
     sets = documents.mapInArrow(read, schema).join(nodes.join(ends, "node"), ["node", "doc_id"])
     sets = stored(sets.dropDuplicates(["node"]), "sets")
     pairs = _within_bound(pairs, sets)
@@ -272,58 +370,58 @@ def _link_counts(members: DataFrame, sets: DataFrame) -> DataFrame:
     return counts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
 
-def link_similar(documents: DataFrame) -> DataFrame:
-    """Return doc_id, n_shingles, component_id and n_links for every document.
+def link_similar(documents: DataFrame, count_links: bool = True) -> DataFrame:
+    """Return doc_id, n_shingles, component_id and, with `count_links`, n_links for every document.
 
     A text's set has its distinct SHINGLE_WORDS-word shingles in lower case; a shorter text is one
     shingle, a null or empty text has none and is linked with nothing. component_id is the smallest
     doc_id reachable over links. n_links counts the different other sets that are similar. Rows without doc_id come back with a null component.
-    Repeated rows come back each time.
+    Repeated rows come back each time, and an empty table gives an empty result.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     profiles = stored(_profiles(texts, _common_shingles(texts)), "profiles")
-    nodes = profiles.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    heads = profiles.where("head").select("doc_id", "n_shingles", "node")
+    nodes = heads.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     nodes = stored(nodes.where("doc_id is not null"), "sets-by-name")
-    points = profiles.join(nodes, ["node", "doc_id"]).dropDuplicates(["node"])
-    members = points.select(F.explode("keys").alias("key"), "node", "n_shingles")
-    shared = members.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    cells = stored(members.join(shared, "key"), "cells")
+    cells = stored(_cells(profiles, nodes), "cells")
+    points = profiles.select("node", "doc_id", "part", "size", "point").join(nodes, ["node", "doc_id"])
+    points = points.join(cells.select("node").distinct(), "node", "left_semi").dropDuplicates(["node", "part"])
+    points = stored(points.drop("doc_id"), "points")
 
     # Most members of a group of near copies are similar to the one that has most in common with all.
     centres = cells.groupBy("node").agg(F.sum("members").alias("weight"))
-    best = cells.join(centres, "node").groupBy("key").agg(F.max(F.struct("weight", "node", "n_shingles")).alias("best"))
-    sizes = (F.col("n_shingles"), F.col("best.n_shingles"))
+    best = cells.join(centres, "node").groupBy("key").agg(F.max(F.struct("weight", "node", "size")).alias("best"))
+    sizes = (F.col("size"), F.col("best.size"))
     near = 100 * F.least(*sizes) >= SIMILAR_PERCENT * F.greatest(*sizes)
     stars = cells.join(best, "key").where(near & (F.col("node") != F.col("best.node")))
-    stars = stars.select(F.least("node", "best.node").alias("a"), F.greatest("node", "best.node").alias("b")).distinct()
-    first, first_sets = _verified(_within_bound(stars, points), nodes, texts)
+    stars = stars.select("part", F.least("node", "best.node").alias("a"), F.greatest("node", "best.node").alias("b")).distinct()
+    first, first_sets = _verified(_within_bound(stars, points, "part").distinct(), nodes, texts)
 
     found = connected_components(first)
     placed = cells.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = stored(placed, "placed-cells")
     open_cells = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    left = placed.join(open_cells.where("low != high").select("key"), "key").join(points.select("node", "point"), "node")
+    left = placed.join(open_cells.where("low != high").select("key"), "key")
+    left = left.join(points.select("node", "part", "point"), ["node", "part"])
     others, other_sets = _verified(_tree_join(left), nodes, texts)
 
     members = connected_components(first.union(others))
-    degrees = _link_counts(members, first_sets.union(other_sets))
     reached = members.join(nodes, "node")
     names = reached.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     reached = reached.join(names, "component").select("node", "component_id")
-    own = nodes.join(reached, "node", "left").join(degrees, "node", "left")
-    own = own.select("node", F.coalesce("component_id", "doc_id").alias("component_id"), "n_links")
-    return profiles.join(own, "node", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+    own = nodes.join(reached, "node", "left").select("node", F.coalesce("component_id", "doc_id").alias("component_id"))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
+    if not count_links:
+        return heads.join(own, "node", "left").select("doc_id", "n_shingles", component)
+    own = own.join(_link_counts(members, first_sets.union(other_sets)), "node", "left")
+    links = F.coalesce("n_links", F.lit(0)).alias("n_links")
+    return heads.join(own, "node", "left").select("doc_id", "n_shingles", component, links)
 
 
-def _within_bound(pairs: DataFrame, points: DataFrame) -> DataFrame:
-    """The pairs whose points allow similar sets."""
-    ends = [points.select(F.col("node").alias(e), F.struct("n_shingles", "point").alias(f"{e}_end")) for e in "ab"]
-    pairs = pairs.join(ends[0], "a").join(ends[1], "b")
+def _within_bound(pairs: DataFrame, points: DataFrame, *same: str) -> DataFrame:
+    """The pairs whose points allow similar sets; both points have the pair's values of the columns `same`."""
+    ends = [points.select(*same, F.col("node").alias(e), F.struct("size", "point").alias(f"{e}_end")) for e in "ab"]
+    pairs = pairs.join(ends[0], ["a", *same]).join(ends[1], ["b", *same])
 
     def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -332,6 +430,6 @@ def _within_bound(pairs: DataFrame, points: DataFrame) -> DataFrame:
             ends = [np.frombuffer(b"".join(frame[f"{e}_point"]), np.uint8).reshape(len(frame), -1) for e in "ab"]
             yield frame.loc[_may_link(_shared_bound(*ends), frame["size"].to_numpy()), ["a", "b"]]
 
-    size = (F.col("a_end.n_shingles") + F.col("b_end.n_shingles")).alias("size")
+    size = (F.col("a_end.size") + F.col("b_end.size")).alias("size")
     columns = ["a", "b", F.col("a_end.point").alias("a_point"), F.col("b_end.point").alias("b_point"), size]
     return pairs.select(*columns).mapInPandas(check, "a long, b long")
