@@ -51,7 +51,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     """Keep one row of each group of near copies: that with the smallest id, or any if no row has one."""
     docs = keyed(docs)
     key = row_key(docs)
-    groups = link_similar(docs.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias(key), "component_id")
+    groups = link_similar(docs.select(F.col(key).alias("doc_id"), "text"), count_links=False)
+    groups = groups.select(F.col("doc_id").alias(key), "component_id")
     # Structs compare field by field, so rows without an id come last.
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", key)
     kept = docs.select(key, "doc_id").join(groups, key).groupBy("component_id").agg(F.min(rank)[key].alias(key))
