@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import normalize_country, normalize_description, normalize_invoice_no, normalize_stock_code
-from tillroll.operators import baskets, cleaning, cohorts, customers, dashboard, profiling, quality, sales, star, summary, warehouse
+from tillroll.operators import baskets, cleaning, cohorts, credits, customers, dashboard, profiling
+from tillroll.operators import quality, revenue_changes, sales, star, summary, warehouse
 from tillroll.plans.batch import (
     csv_export,
     csv_scan,
@@ -264,6 +265,16 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.cohort_retention(_priced(spark, tables_dir))
 
 
+def revenue_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's change in net revenue by new and dropped products, units, prices and returns."""
+    return revenue_changes.revenue_change_drivers(_priced(spark, tables_dir))
+
+
+def credit_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each cancellation or return undoes a purchase on record."""
+    return credits.match_credits(_priced(spark, tables_dir))
+
+
 def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of products that customers often buy in one order."""
     return baskets.products_bought_together(_priced(spark, tables_dir))
