@@ -220,6 +220,7 @@ def test_archive_round_trip(spark, tmp_path):
     first = {row.type: row for row in records.where("page_id = 1").collect()}
     assert first["conversion"].content == "one\ntwo <b>" and "source-header-server: made-up" in first["metadata"].content
     assert first["conversion"].refers_to == first["metadata"].refers_to
+    assert all(f"\r\nSource-Payload-Digest: {row.source_digest}\r\n" in row.record for row in first.values())
     web_archive.write_archive(records, f"{tmp_path}/archive")
     back = web_archive.read_archive(spark, f"{tmp_path}/archive").collect()
     assert Counter((r.fields["WARC-Record-ID"], r.content) for r in back) == Counter((r.record_id, r.content) for r in records.collect())

@@ -80,6 +80,8 @@ def _derived(page) -> Iterator[tuple]:
     digest = _digest(source)
     response = page.record_id or f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{address} {digest}')}>"
     shared = {"WARC-Refers-To": response, "WARC-Target-URI": _one_line(address), "WARC-Date": page.date or EPOCH}
+    # A field of our own: the standard's payload digest would describe the derived record itself.
+    shared["Source-Payload-Digest"] = digest
     title = _TITLE.search(source)
     about = {
         "source-payload-digest": digest,
