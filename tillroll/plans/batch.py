@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, customers, quality, repair, sales, star, summary, warehouse
+from tillroll.operators import cleaning, customers, merge, quality, repair, sales, star, summary, warehouse
 from tillroll.runtime import materialize, new_run_id, output_root
 from tillroll.schemas import CLEAN_LINE
 from tillroll.sources import catalog, files
@@ -223,6 +223,32 @@ def warehouse_repair(spark: SparkSession, tables_dir: str, out_root: str | None
     return fact
 
 
+def warehouse_merge(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Load the raw sheet into the existing star without a rebuild; returns the merged fact.
+
+    Writes the merged fact and dimensions to a new run folder. Loaded rows are copied as they are, and merging
+    the same sheet again adds nothing.
+    """
+    wh = read_warehouse(spark, tables_dir)
+    run = files.run_path(out_root or f"{output_root(spark)}/warehouse_merge", new_run_id())
+    lines = materialized_clean_lines(spark, _require_source(spark, tables_dir), f"{run}/_clean_lines")
+    fact, tables = merge_into(wh, lines)
+    for name, table in tables.items():
+        table.write.mode("errorifexists").parquet(f"{run}/{name}")
+    fact.write.mode("errorifexists").parquet(f"{run}/fact_sales_line")
+    return spark.read.parquet(f"{run}/fact_sales_line")
+
+
+def merge_into(wh: dict[str, DataFrame], lines: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The fact and the dimensions of a star after clean lines are merged into it."""
+    loaded = wh["fact_line"].select(*star.FACT_COLUMNS)
+    added = materialize(merge.added_lines(loaded, lines))
+    export = {"dim_date": star.dim_date, "dim_product": star.dim_product, "dim_customer": star.dim_customer}
+    keys = {"dim_date": "date_key", "dim_product": "product_code", "dim_customer": "customer_id"}
+    dims = {name: merge.merged_dimension(wh[name], keys[name], added, table(lines)) for name, table in export.items()}
+    return loaded.unionByName(added), dims
+
+
 WAREHOUSE_RESULTS = [
     "kpi_overview",
     "monthly_trend",

@@ -21,6 +21,7 @@ from tillroll.plans.batch import (
     quality_report,
     retail_batch_run,
     star_publish,
+    warehouse_merge,
     warehouse_repair,
     warehouse_sql_report,
 )
