@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -185,6 +186,17 @@ def test_leaks_with_a_renamed_subject_or_unequal_numbers(spark):
     assert {row.doc_id: row.coverage for row in found if row.item_id == 1} == {0: 1.0, 1: 1.0}
 
 
+def test_leaks_keep_the_order_of_an_item_and_ignore_number_tables(spark):
+    first = "A gardener plants 14 rows of tulips along the northern wall before the first frost."
+    second = "Every row needs 3 bags of soil and he already owns 9 bags from last autumn."
+    listed = "The totals were 5 8 13 21 34 55 89 and 144, so which number comes next?"
+    items = spark.createDataFrame([(1, f"{first} {second}"), (2, listed), (3, "name every moon"), (4, "3 5 7 11 13 17 19 23")], "item_id long, text string")
+    numbers = " ".join(str(n * 7919 % 1000) for n in range(20_000))
+    texts = [f"{second} {first}", f"{first} Really. {second}", numbers, "please name every moon of Mars", "every moon", "so 3 5 7 11 13 17 19 23 it is"]
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items).collect()
+    assert {(row.doc_id, row.item_id, row.changed) for row in found} == {(1, 1, False), (3, 3, False), (5, 4, False)}
+
+
 def test_license_notices(spark, documents, nothing):
     rows = [(1, "text before. Licensed under CC BY-NC 4.0. more"), (2, "é licensed under the apache licence, version 2.0"), (3, "under the license of birds"), (4, None)]
     found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
@@ -214,6 +226,15 @@ def test_related_licenses_are_told_apart(spark):
     assert sorted((row.doc_id, row.license) for row in found) == [(i, name) for i, (name, _) in enumerate(cases)]
 
 
+def test_pages_with_unclosed_tags():
+    page = "<head><title>A &amp; B</title></head><body>one<script>x</script><!-- y --> two<p>three</p><style>never closed"
+    assert web_archive.plain_text(page) == "one two\nthree\nnever closed" and web_archive._title(page) == "A & B"
+    begun = time.process_time()
+    for tag in ("<script>", "<script", "<head>", "<!--", "<p ", "<title>", "<title", "<b"):
+        assert web_archive.plain_text(tag * 100_000) is not None and web_archive._title(tag * 100_000) == ""
+    assert time.process_time() - begun < 20
+
+
 def test_archive_round_trip(spark, tmp_path):
     pages = [(1, "http://a.example/x", "<title>T &amp; U</title><p>one<br>two &lt;b&gt;</p><script>no()</script>", "Server: made-up"), (2, None, None, None), (2, None, None, None)]
     records = web_archive.derive_records(spark.createDataFrame(pages, "page_id long, url string, html string, headers string")).cache()

@@ -25,18 +25,52 @@ RECORD_COLUMNS = [column.split()[0] for column in RECORDS.split(", ")]
 #: Fields of a response that a derived record carries where the input has them.
 OPTIONAL = ("record_id", "date", "headers")
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|title|noscript|template|svg)\b.*?</\1\s*>", re.S | re.I)
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-_HEAD = re.compile(r"<head\b.*?</head\s*>", re.S | re.I)
+_HIDDEN = re.compile(r"<(!--|(?:script|style|title|noscript|template|svg)\b)", re.I)
+_TITLE = re.compile(r"<title\b[^>]*>", re.I)
+_HEAD = re.compile(r"<(head)\b", re.I)
 _BREAK = re.compile(r"</?(?:p|div|br|hr|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|pre|blockquote)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 _SEPARATOR = "\r\n\r\n"
 
 
+def _end_of(name: str) -> re.Pattern:
+    return re.compile("-->" if name == "!--" else rf"</{name}\s*>", re.I)
+
+
+def _without(source: str, opening: re.Pattern) -> str:
+    """The page without the elements that `opening` begins; one that is never closed stays.
+
+    Each name's end is looked for until it is missing once, so the time is in proportion to the page.
+    """
+    kept, done, at, unclosed = [], 0, 0, set()
+    while opened := opening.search(source, at):
+        name, at = opened[1].lower(), opened.end()
+        if name in unclosed:
+            continue
+        if closed := _end_of(name).search(source, at):
+            kept.append(source[done : opened.start()])
+            done = at = closed.end()
+        else:
+            unclosed.add(name)
+    return "".join([*kept, source[done:]])
+
+
+def _replaced(tag: re.Pattern, by: str, source: str) -> str:
+    """Replace tags, looking only as far as the last one ends."""
+    end = source.rfind(">") + 1
+    return tag.sub(by, source[:end]) + source[end:]
+
+
+def _title(source: str) -> str:
+    opened = _TITLE.search(source, 0, source.rfind(">") + 1)
+    closed = opened and _end_of("title").search(source, opened.end())
+    return html.unescape(source[opened.end() : closed.start()]) if closed else ""
+
+
 def plain_text(source: str) -> str:
     """The visible text of an HTML page, one line per block."""
-    text = _BREAK.sub("\n", _HEAD.sub("", _HIDDEN.sub("", source)).replace("\n", " "))
-    lines = (" ".join(line.split()) for line in html.unescape(_TAG.sub("", text)).split("\n"))
+    text = _replaced(_BREAK, "\n", _without(_without(source, _HIDDEN), _HEAD).replace("\n", " "))
+    lines = (" ".join(line.split()) for line in html.unescape(_replaced(_TAG, "", text)).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
@@ -82,11 +116,10 @@ def _derived(page) -> Iterator[tuple]:
     shared = {"WARC-Refers-To": response, "WARC-Target-URI": _one_line(address), "WARC-Date": page.date or EPOCH}
     # A field of our own: the standard's payload digest would describe the derived record itself.
     shared["Source-Payload-Digest"] = digest
-    title = _TITLE.search(source)
     about = {
         "source-payload-digest": digest,
         "source-content-length": len(source.encode("utf-8", "replace")),
-        "title": html.unescape(title[1]) if title else "",
+        "title": _title(source),
     }
     for line in (page.headers or "").splitlines():
         key, colon, value = line.partition(":")
