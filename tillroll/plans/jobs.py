@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import normalize_country, normalize_description, normalize_invoice_no, normalize_stock_code
 from tillroll.operators import baskets, cleaning, cohorts, credits, customers, dashboard, profiling
-from tillroll.operators import quality, revenue_changes, sales, star, summary, warehouse
+from tillroll.operators import quality, recommendations, revenue_changes, sales, star, summary, warehouse
 from tillroll.plans.batch import (
     csv_export,
     csv_scan,
@@ -281,6 +281,11 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.products_bought_together(_priced(spark, tables_dir))
 
 
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for each customer that they have not bought yet."""
+    return recommendations.product_recommendations(_priced(spark, tables_dir))
+
+
 # Warehouse -------------------------------------------------------------------------------------
 
 
