@@ -273,16 +273,51 @@ def test_packing_places_every_token_once(documents, nothing, monkeypatch):
     assert packing.pack_documents(nothing, vocabulary_path()).count() == 0
 
 
-def test_language_model_sums_to_one(spark, documents, nothing):
-    texts = ["a b a c", "a b b c", "b a", "", None, "c a b a a b c d"]
-    model = language_model.train(spark.createDataFrame([(text,) for text in texts], "text string"))
-    from tillroll.llm.names import word_names
-
-    names = [word_names(np.frombuffer(word, np.uint8), np.array([0, 1]))[0][0] for word in (b"a", b"b", b"c", b"d", b"z")]
-    tokens = np.array([*names, language_model.END], np.uint64)
-    for before in [*names, language_model.START]:
-        logs, _ = model.log10_probabilities(model.tables(), np.full(len(tokens), before), tokens)
-        assert np.sum(10**logs) == pytest.approx(1)
+def _kneser_ney(texts, order):
+    """Probability of a word after a context, by the definition, from plain counts of all runs."""
+    runs = defaultdict(Counter)
+    sequences = [["<s>"] * (order - 1) + (text or "").split() + ["</s>"] for text in texts]
+    for words in sequences:
+        for end in range(order - 1, len(words)):
+            runs[order][tuple(words[end - order + 1 : end + 1])] += 1
+    for length in range(order - 1, 0, -1):
+        runs[length] = Counter(run[1:] for run in runs[length + 1])
+    discounts = {k: language_model._discounts(*(sum(n == i for n in runs[k].values()) for i in range(1, 5))) for k in runs}
+
+    def chance(word, context):
+        if context and not any(run[:-1] == context for run in runs[len(context) + 1]):
+            return chance(word, context[1:])
+        found = {run[-1]: n for run, n in runs[len(context) + 1].items() if run[:-1] == context}
+        cut = discounts[len(context) + 1]
+        shorter = chance(word, context[1:]) if context else 1 / (len(runs[1]) + 1)
+        own = found.get(word, 0)
+        return (own - cut[min(own, 3)] + sum(cut[min(n, 3)] for n in found.values()) * shorter) / sum(found.values())
+
+    return lambda text: sum(
+        np.log10(chance(words[end], tuple(words[end - order + 1 : end])))
+        for words in [["<s>"] * (order - 1) + (text or "").split() + ["</s>"]]
+        for end in range(order - 1, len(words))
+    )
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_against_plain_counts(spark, order):
+    pick = random.Random(order)
+    texts = [" ".join(pick.choices("abcdef", [9, 5, 3, 2, 1, 1], k=pick.randrange(12))) for _ in range(60)] + ["", None, "a b a b"]
+    model = language_model.train(spark.createDataFrame([(text,) for text in texts], "text string"), order)
+    new = [*texts, "z", "a z b a", "f f f f"]
+    scored = language_model.score(spark.createDataFrame(list(enumerate(new)), "doc_id long, text string"), model, F.lit(False)).collect()
+    probability = _kneser_ney(texts, order)
+    counts = Counter(word for text in texts for word in [*(text or "").split(), "</s>"])
+    for row in scored:
+        words = [*(new[row.doc_id] or "").split(), "</s>"]
+        base = sum(np.log10((counts[word] + 1) / (counts.total() + len(counts) + 1)) for word in words)
+        assert row.score == pytest.approx(probability(new[row.doc_id]))
+        assert (row.n_tokens, row.n_known) == (len(words), sum(word in counts for word in words))
+        assert row.base_score == pytest.approx(base)
+
+
+def test_language_model_of_odd_tables(spark, documents, nothing):
     model = language_model.train(documents)
     scored = language_model.score(documents, model, F.lit(False)).collect()
     words = sum(len(WORD.findall(row.text or "")) + 1 for row in documents.collect())

@@ -59,12 +59,15 @@ def merged(names: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def parts(names: np.ndarray, values: np.ndarray, bits: int) -> list[tuple[int, bytes, bytes]]:
-    """Rows (shard, names, values) that `build` gathers, from merged names and float32 values."""
+    """Rows (shard, names, values) that `build` gathers, from merged names and float32 values.
+
+    Values lie column by column, as most of a column's are equal and compress well that way.
+    """
     edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits) if bits else np.zeros(0, np.uint64)
     cuts = [0, *np.searchsorted(names, edges).tolist(), len(names)]
     values = values.astype(np.float32)
     return [
-        (shard, names[a:b].tobytes(), values[a:b].tobytes())
+        (shard, names[a:b].tobytes(), values[a:b].T.tobytes())
         for shard, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))
         if b > a
     ]
@@ -78,7 +81,7 @@ def build(rows: DataFrame, folder: str, bits: int, columns: int, levels: int = 0
 
     def write(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         names = np.frombuffer(b"".join(group["names"]), np.uint64)
-        values = np.frombuffer(b"".join(group["amounts"]), np.float32).reshape(-1, columns).astype(np.float64)
+        values = np.concatenate([np.frombuffer(part, np.float32).reshape(columns, -1).T for part in group["amounts"]]).astype(np.float64)
         names, values = merged(names, values)
         counts = np.rint(values).astype(np.uint64)
         rest = names << np.uint64(bits)
