@@ -303,7 +303,7 @@ def _kneser_ney(texts, order):
 @pytest.mark.parametrize("order", [2, 3, 4])
 def test_language_model_against_plain_counts(spark, order):
     pick = random.Random(order)
-    texts = [" ".join(pick.choices("abcdef", [9, 5, 3, 2, 1, 1], k=pick.randrange(12))) for _ in range(60)] + ["", None, "a b a b"]
+    texts = [" ".join(pick.choices("abcdef", [9, 5, 3, 2, 1, 1], k=pick.randrange(12))) for _ in range(200)] + ["", None, "a b a b"]
     model = language_model.train(spark.createDataFrame([(text,) for text in texts], "text string"), order)
     new = [*texts, "z", "a z b a", "f f f f"]
     scored = language_model.score(spark.createDataFrame(list(enumerate(new)), "doc_id long, text string"), model, F.lit(False)).collect()

@@ -2,6 +2,7 @@
 
 A table is cut into shards by the leading bits of the names. A shard keeps 32 further bits of each
 name, sorted, below an index over the 16 bits between, so a wrong match has probability below 2^-48.
+Most counts are small and take one byte; those from LARGE on are listed with their places.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 _INDEX = (1 << 16) + 1
+LARGE = 255
 
 
 def _local(path: str) -> str | None:
@@ -87,9 +89,10 @@ def build(rows: DataFrame, folder: str, bits: int, columns: int, levels: int = 0
         rest = names << np.uint64(bits)
         index = np.searchsorted(rest >> np.uint64(48), np.arange(_INDEX)).astype(np.uint32)
         keys = ((rest >> np.uint64(16)) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-        width = 2 if counts.max(initial=0) < 1 << 16 else 4 if counts.max() < 1 << 32 else 8
-        head = np.array([width, len(names)], np.uint64)
-        body = (head, index[:-1], np.array([len(names)], np.uint32), keys, counts.astype(f"u{width}"))
+        large = np.flatnonzero(counts >= LARGE)
+        head = np.array([len(large), len(names)], np.uint64)
+        small = np.minimum(counts, LARGE).astype(np.uint8)
+        body = (head, large, counts.reshape(-1)[large], index[:-1], np.array([len(names)], np.uint32), keys, small)
         _save(f"{folder}/{key[0]}", b"".join(x.tobytes() for x in body))
         level = counts[:, levels]
         found = [len(names), int(level.sum()), *(int((level == n).sum()) for n in (1, 2, 3, 4))]
@@ -112,12 +115,13 @@ class HashTable:
             except FileNotFoundError:  # no name fell into this shard
                 self.shards[number] = (np.zeros(_INDEX, np.uint32), np.zeros(0, np.uint32), None)
                 return self.shards[number]
-            width, size = (int(x) for x in data[:16].view(np.uint64))
-            keys_at = 16 + 4 * _INDEX
-            values_at = keys_at + 4 * size
-            values = np.frombuffer(data, f"u{width}", size * self.columns, values_at).reshape(size, self.columns)
-            index, keys = (np.frombuffer(data, np.uint32, n, at) for n, at in ((_INDEX, 16), (size, keys_at)))
-            self.shards[number] = (index, keys, values)
+            many, size = (int(x) for x in data[:16].view(np.uint64))
+            index_at = 16 + 16 * many
+            keys_at = index_at + 4 * _INDEX
+            places, large = (np.frombuffer(data, np.uint64, many, at) for at in (16, 16 + 8 * many))
+            index, keys = (np.frombuffer(data, np.uint32, n, at) for n, at in ((_INDEX, index_at), (size, keys_at)))
+            small = np.frombuffer(data, np.uint8, size * self.columns, keys_at + 4 * size).reshape(size, self.columns)
+            self.shards[number] = (index, keys, (small, places, large))
         return self.shards[number]
 
     def find(self, names: np.ndarray) -> np.ndarray:
@@ -138,9 +142,15 @@ class HashTable:
             hit = np.flatnonzero(low < end)
             hit = hit[keys[low[hit]] == wanted[hit]]
             if len(hit):
-                out[a + hit] = values[low[hit]]
+                out[a + hit] = self._counts(low[hit], *values)
         return out[back]
 
+    def _counts(self, rows: np.ndarray, small: np.ndarray, places: np.ndarray, large: np.ndarray) -> np.ndarray:
+        counts = small[rows].astype(np.float64)
+        row, column = np.nonzero(counts == LARGE)
+        counts[row, column] = large[np.searchsorted(places, (rows[row] * self.columns + column).astype(np.uint64))]
+        return counts
+
     def _runs(self, names: np.ndarray):
         shards = (names >> np.uint64(64 - self.bits)).astype(np.int64) if self.bits else np.zeros(len(names), np.int64)
         cuts = [0, *(np.flatnonzero(np.diff(shards)) + 1).tolist(), len(names)]

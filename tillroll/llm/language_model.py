@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.hash_table import PARTS, HashTable, build, merged, parts
 from tillroll.llm.names import mixed, text_pieces, word_names
-from tillroll.llm.storage import shared_folder
+from tillroll.llm.storage import shared_folder, shuffles_freed
 
 #: Words in the longest runs.
 ORDER = 3
@@ -142,7 +142,9 @@ def train(texts: DataFrame, order: int = ORDER) -> LanguageModel:
     for length in range(order, 0, -1):
         rows = _counted(texts, bits, length, order, longer)
         longer = _table(folder, bits, length, order)
-        levels[length] = build(rows, longer.folder, bits, longer.columns, levels=0 if length == order else 1).agg(*totals).first()
+        built = build(rows, longer.folder, bits, longer.columns, levels=0 if length == order else 1)
+        with shuffles_freed(texts.sparkSession):
+            levels[length] = built.agg(*totals).first()
     words = levels[1]
     vocabulary = words["size"] - (1 if words["size"] else 0)  # START is in the table as a context
     return LanguageModel(

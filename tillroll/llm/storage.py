@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder that all executors share; an error where the session names none."""
@@ -41,3 +45,14 @@ def may_contain(packed: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Which ids may be in the column that the filter was built from."""
     cells = np.mod(ids, FILTER_CELLS)
     return (packed[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1 == 1
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Let every query that ends within this block free its shuffle files at once, not when memory is cleaned."""
+    earlier = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, earlier)
