@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterable
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -60,6 +61,17 @@ def merged(names: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return names[first], np.add.reduceat(values, first, axis=0) if len(first) else values
 
 
+def packed(names: np.ndarray) -> bytes:
+    """Sorted names as their gaps, byte by byte: the leading bytes are zeros, which compress well."""
+    return np.diff(names, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(parts: Iterable[bytes]) -> np.ndarray:
+    """The names of all parts that `packed` wrote."""
+    gaps = (np.ascontiguousarray(np.frombuffer(part, np.uint8).reshape(8, -1).T).view(np.uint64) for part in parts)
+    return np.concatenate([np.cumsum(gap, dtype=np.uint64) for gap in gaps])
+
+
 def parts(names: np.ndarray, values: np.ndarray, bits: int) -> list[tuple[int, bytes, bytes]]:
     """Rows (shard, names, values) that `build` gathers, from merged names and float32 values.
 
@@ -69,7 +81,7 @@ def parts(names: np.ndarray, values: np.ndarray, bits: int) -> list[tuple[int, b
     cuts = [0, *np.searchsorted(names, edges).tolist(), len(names)]
     values = values.astype(np.float32)
     return [
-        (shard, names[a:b].tobytes(), values[a:b].T.tobytes())
+        (shard, packed(names[a:b]), values[a:b].T.tobytes())
         for shard, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))
         if b > a
     ]
@@ -82,7 +94,7 @@ def build(rows: DataFrame, folder: str, bits: int, columns: int, levels: int = 0
     """Write the table and return per shard its size and how many names have first count 1, 2, 3 and 4."""
 
     def write(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        names = np.frombuffer(b"".join(group["names"]), np.uint64)
+        names = unpacked(group["names"])
         values = np.concatenate([np.frombuffer(part, np.float32).reshape(columns, -1).T for part in group["amounts"]]).astype(np.float64)
         names, values = merged(names, values)
         counts = np.rint(values).astype(np.uint64)

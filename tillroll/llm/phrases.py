@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.hash_table import PARTS, HashTable, build, merged, parts
+from tillroll.llm.hash_table import PARTS, HashTable, build, merged, parts, unpacked
 from tillroll.llm.names import mixed, prefix_sums, run_names, span_names, text_pieces, word_spans
 from tillroll.llm.storage import id_filter, may_contain, shared_folder, stored
 
@@ -162,7 +162,7 @@ def _common_pairs(texts: DataFrame, common_words: np.ndarray, words: int, min_co
             yield batch_of(waiting)
 
     def keep(group: pd.DataFrame) -> pd.DataFrame:
-        names = np.frombuffer(b"".join(group["names"]), np.uint64)
+        names = unpacked(group["names"])
         names, often = merged(names, np.frombuffer(b"".join(group["amounts"]), np.float32))
         often_enough = often >= min_count
         rows = parts(names[often_enough], often[often_enough], bits)
