@@ -29,3 +29,9 @@ def test_text_rules_run_once_for_complete_lines(spark):
     lines = cleaning.drop_incomplete(cleaning.typed_lines(spark.createDataFrame(LINES, RAW_SHEET)))
     filters = [line for line in plan(lines).splitlines() if "Filter" in line]
     assert filters and not any("trim" in line for line in filters)
+
+
+def test_filling_descriptions_does_not_shuffle_the_lines(spark):
+    lines = cleaning.clean_lines(spark.createDataFrame(LINES, RAW_SHEET))
+    assert "Exchange hashpartitioning" not in plan(lines)
+    assert sorted(r.description for r in lines.collect()) == ["MUG", "MUG"]
