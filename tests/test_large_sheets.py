@@ -27,6 +27,13 @@ def test_repeats_are_not_looked_for_before_the_shuffle(spark):
         assert lines.count() == 2
 
 
+def test_lines_are_sorted_to_find_repeats_not_hashed(spark):
+    raw = spark.createDataFrame(LINES, RAW_SHEET)
+    valid = cleaning.drop_incomplete(cleaning.typed_lines(raw))
+    for lines in (cleaning.priced_lines(raw), cleaning.dedup_lines(valid)):
+        assert "SortAggregate" in plan(lines) and "HashAggregate" not in plan(lines)
+
+
 def test_text_rules_run_once_for_complete_lines(spark):
     lines = cleaning.drop_incomplete(cleaning.typed_lines(spark.createDataFrame(LINES, RAW_SHEET)))
     filters = [line for line in plan(lines).splitlines() if "Filter" in line]
