@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tests.compare import assert_same_rows, rows_of_spark
-from tillroll.operators import cleaning
+from tillroll.operators import cleaning, quality
 from tillroll.schemas import RAW_SHEET
 from tillroll.streaming import clean_stream
 
@@ -34,6 +34,15 @@ def test_lines_are_sorted_to_find_repeats_not_hashed(spark):
         assert "SortAggregate" in plan(lines) and "HashAggregate" not in plan(lines)
 
 
+def test_quality_report_shuffles_raw_lines_once(spark):
+    raw = spark.createDataFrame(LINES, RAW_SHEET)
+    lines = cleaning.clean_lines(raw)
+    found = quality.audit_clean(raw, lines)
+    assert found.collect() == quality.audit_clean(raw).collect()
+    assert found.first().clean_exact_duplicate_rows_removed == 1
+    assert "SortAggregate" not in plan(found)
+
+
 def test_text_rules_run_once_for_complete_lines(spark):
     lines = cleaning.drop_incomplete(cleaning.typed_lines(spark.createDataFrame(LINES, RAW_SHEET)))
     filters = [line for line in plan(lines).splitlines() if "Filter" in line]
