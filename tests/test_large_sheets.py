@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from tests.compare import assert_same_rows, rows_of_spark
 from tillroll.operators import cleaning, quality
+from tillroll.plans import batch
 from tillroll.schemas import RAW_SHEET
+from tillroll.sources import files
 from tillroll.streaming import clean_stream
 
 # Made-up lines: the second repeats the first, the third lacks its description.
@@ -64,3 +66,16 @@ def test_stream_keeps_no_state(spark, tmp_path):
         assert not query.lastProgress["stateOperators"]
     expected = cleaning.clean_lines(spark.createDataFrame(LINES, RAW_SHEET))
     assert_same_rows(rows_of_spark(clean_stream.clean_lines_from_store(spark, store)), rows_of_spark(expected))
+
+
+def test_json_reports_come_from_one_stored_report(spark, tmp_path, monkeypatch):
+    spark.createDataFrame(LINES, RAW_SHEET).write.parquet(str(tmp_path / "invoice_sheet.parquet"))
+    plans, write = [], files.write_json_report
+
+    def seen(report, path):
+        plans.append(plan(report))
+        write(report, path)
+
+    monkeypatch.setattr(files, "write_json_report", seen)
+    assert batch.json_report_export(spark, str(tmp_path), str(tmp_path / "reports")).count() == 68
+    assert len(plans) == 2 and not any("Exchange" in text for text in plans)
