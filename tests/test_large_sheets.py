@@ -33,7 +33,8 @@ def test_lines_are_sorted_to_find_repeats_not_hashed(spark):
     raw = spark.createDataFrame(LINES, RAW_SHEET)
     valid = cleaning.drop_incomplete(cleaning.typed_lines(raw))
     for lines in (cleaning.priced_lines(raw), cleaning.dedup_lines(valid)):
-        assert "SortAggregate" in plan(lines) and "HashAggregate" not in plan(lines)
+        for read in (lines, lines.select("quantity")):
+            assert "SortAggregate" in plan(read) and "HashAggregate" not in plan(read)
 
 
 def test_large_sheets_are_dealt_to_more_tasks(spark, monkeypatch):
