@@ -53,12 +53,18 @@ def _load(path: str) -> np.ndarray:
         return np.frombuffer(file.read(), np.uint8)
 
 
-def merged(names: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted different names, with the sums of their rows of values."""
+def _sorted_once(names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted different names, the order that sorts all names, and where each different one begins in it."""
     order = np.argsort(names, kind="stable")
-    names, values = names[order], values[order]
+    names = names[order]
     first = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]])) if len(names) else np.zeros(0, int)
-    return names[first], np.add.reduceat(values, first, axis=0) if len(first) else values
+    return names[first], order, first
+
+
+def merged(names: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted different names, with the sums of their rows of values."""
+    names, order, first = _sorted_once(names)
+    return names, np.add.reduceat(values[order], first, axis=0) if len(first) else values
 
 
 def packed(names: np.ndarray) -> bytes:
@@ -87,6 +93,19 @@ def parts(names: np.ndarray, values: np.ndarray, bits: int) -> list[tuple[int, b
     ]
 
 
+def summed(names: np.ndarray, amounts: Iterable[bytes], columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted different names with their whole counts, from the names and values of rows that `parts` wrote.
+
+    Columns are summed one by one; all at once would take several times the memory.
+    """
+    names, order, first = _sorted_once(names)
+    counts = np.zeros((len(names), columns), np.uint64)
+    for column in range(columns):
+        values = np.concatenate([np.frombuffer(part, np.float32).reshape(columns, -1)[column] for part in amounts])
+        counts[:, column] = np.rint(np.add.reduceat(values[order].astype(np.float64), first))
+    return names, counts
+
+
 PARTS = "shard int, names binary, amounts binary"
 
 
@@ -94,10 +113,7 @@ def build(rows: DataFrame, folder: str, bits: int, columns: int, levels: int = 0
     """Write the table and return per shard its size and how many names have first count 1, 2, 3 and 4."""
 
     def write(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        names = unpacked(group["names"])
-        values = np.concatenate([np.frombuffer(part, np.float32).reshape(columns, -1).T for part in group["amounts"]]).astype(np.float64)
-        names, values = merged(names, values)
-        counts = np.rint(values).astype(np.uint64)
+        names, counts = summed(unpacked(group["names"]), group["amounts"], columns)
         rest = names << np.uint64(bits)
         index = np.searchsorted(rest >> np.uint64(48), np.arange(_INDEX)).astype(np.uint32)
         keys = ((rest >> np.uint64(16)) & np.uint64(0xFFFFFFFF)).astype(np.uint32)

@@ -27,6 +27,8 @@ ORDER = 3
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
 #: Texts of about so many bytes share one shard of a table.
 SHARD_BYTES = 16_000_000
+#: Texts are scored in pieces of about so many bytes. Larger ones are only of use in counting, where runs are merged.
+SCORED_BYTES = 1 << 21
 
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
@@ -171,7 +173,7 @@ def score(documents: DataFrame, model: LanguageModel, held_out: Column) -> DataF
         tables = model.tables()
         divisor = model.train_tokens + model.vocabulary + 1
         for batch in batches:
-            for row, data, offsets in text_pieces(batch.column("text")):
+            for row, data, offsets in text_pieces(batch.column("text"), SCORED_BYTES):
                 history, first = _history(data, offsets, model.order)
                 logs, counts = model.log10_probabilities(tables, history)
                 sums = [np.add.reduceat(x, first[:-1]) for x in ((counts > 0).astype(np.int64), np.log10((counts + 1) / divisor), logs)]

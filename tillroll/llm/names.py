@@ -48,7 +48,8 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 
 def _table_size(length: int) -> int:
-    return max(PIECE_BYTES, 1 << int(length).bit_length())
+    """Few different sizes, so that the tables of powers are seldom computed again."""
+    return max(1 << 21, 1 << int(length).bit_length())
 
 
 def prefix_sums(data: np.ndarray, fold_case: bool = False) -> np.ndarray:
@@ -74,10 +75,10 @@ def gram_names(sums: np.ndarray, length: int) -> np.ndarray:
     return mixed((sums[length:] - sums[:-length]) * inverse[: len(sums) - length])
 
 
-def text_pieces(column: pa.Array):
-    """Yield (first row, bytes, offsets) for runs of whole texts of about PIECE_BYTES each.
+def text_pieces(column: pa.Array, size: int = PIECE_BYTES):
+    """Yield (first row, bytes, offsets) for runs of whole texts of about `size` bytes each.
 
-    A null text counts as empty; a text longer than PIECE_BYTES is a piece of its own.
+    A null text counts as empty; a longer text is a piece of its own.
     """
     if column.null_count:
         column = column.fill_null("")
@@ -86,7 +87,7 @@ def text_pieces(column: pa.Array):
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     row = 0
     while row < len(column):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + PIECE_BYTES, side="right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1)
         yield row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
 

@@ -35,6 +35,8 @@ FINE_GROUPS = 1024
 #: A coordinate of this value stands for any larger one as well.
 FULL = 255
 FANOUT = 8
+#: So many pairs of boxes are opened at a time, which bounds the memory for the pairs of what they hold.
+OPEN_BOXES = 256
 #: A text with at least so many shingles is divided into FANOUT parts, and they again while they are as large.
 PART_SHINGLES = 2_048
 #: Keys are searched for repeats in buckets of about so many.
@@ -235,7 +237,7 @@ def tree_pairs(cell: np.ndarray, component: np.ndarray, size: np.ndarray, point:
         joined += [np.maximum.reduceat(most, start), np.maximum.reduceat(upper, start, axis=0)]
         levels.append((cells[start], *joined, np.append(start, len(cells))))
     roots = np.arange(len(levels[-1][0]))
-    waiting = [(len(levels) - 1, roots[at : at + 2048], roots[at : at + 2048]) for at in range(0, len(roots), 2048)]
+    waiting = [(len(levels) - 1, roots[at : at + OPEN_BOXES], roots[at : at + OPEN_BOXES]) for at in range(0, len(roots), OPEN_BOXES)]
     while waiting:
         level, a, b = waiting.pop()
         if level == 0:
@@ -254,7 +256,7 @@ def tree_pairs(cell: np.ndarray, component: np.ndarray, size: np.ndarray, point:
         left, right = left[apart & near], right[apart & near]
         keep = _may_link(_shared_bound(upper[left], upper[right]), least[left] + least[right])
         left, right = left[keep], right[keep]
-        waiting += [(level - 1, left[at : at + 2048], right[at : at + 2048]) for at in range(0, len(left), 2048)]
+        waiting += [(level - 1, left[at : at + OPEN_BOXES], right[at : at + OPEN_BOXES]) for at in range(0, len(left), OPEN_BOXES)]
 
 
 def _tree_join(cells: DataFrame) -> DataFrame:
