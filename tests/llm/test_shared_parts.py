@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
 
+from tillroll.llm import shingle_join, storage
 from tillroll.llm.conversation_tree import prefix_tree
 from tillroll.llm.phrases import mine_phrases
 from tillroll.llm.shared_lines import cut_shared_lines
@@ -137,3 +139,26 @@ def test_empty_tables_give_no_rows(spark):
     documents = spark.createDataFrame([], DOCUMENTS)
     conversations = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
     assert mine_phrases(documents).isEmpty() and cut_shared_lines(documents).isEmpty() and prefix_tree(conversations).isEmpty()
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffle_files() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {path for path in files.split("\n") if "/shuffle_" in path}
+
+    before = shuffle_files()
+    assert len(storage.stored(spark.range(1000).repartition(3, "id"), "numbers").collect()) == 1000
+    waiting = time.monotonic() + 20
+    while shuffle_files() - before and time.monotonic() < waiting:
+        time.sleep(0.2)
+    assert not shuffle_files() - before
+
+
+def test_phrases_of_some_texts_make_no_cells(spark):
+    # Made-up texts: each has words of its own and a phrase that twelve of them share.
+    phrase = " ".join(f"shared{n}" for n in range(12))
+    rows = [(i, " ".join(f"own{i}x{n}" for n in range(60)) + " " + phrase) for i in range(12)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    profiles = shingle_join._profiles(texts, shingle_join._shingle_levels(texts))
+    nodes = profiles.select("node", "doc_id")
+    assert shingle_join._cells(profiles, nodes).count() == 0

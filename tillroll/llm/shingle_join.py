@@ -41,8 +41,8 @@ OPEN_BOXES = 256
 PART_SHINGLES = 2_048
 #: Keys are searched for repeats in buckets of about so many.
 BUCKET_KEYS = 2_000_000
-#: Cells of the table that tells common shingles; its size doesn't depend on the data.
-COMMON_BITS = 20
+#: Cells of the table that tells rare shingles from common ones; its size doesn't depend on the data.
+LEVEL_BITS = 24
 SLICES = 64
 #: A larger cell is split, and its parts are joined pair by pair.
 MAX_CELL = 4_000
@@ -52,31 +52,48 @@ BLOCK_SETS = 1_000
 BLOCK_SHINGLES = 500_000
 
 
-def _common_shingles(documents: DataFrame) -> np.ndarray:
-    """How many texts have a shingle in each cell of a fixed-size table; zero for ordinary cells."""
+def _shingle_levels(documents: DataFrame) -> np.ndarray:
+    """For each cell of a fixed-size table, the `_level` of how many texts have a shingle there."""
+    cells = (1 << LEVEL_BITS) // SLICES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(1 << COMMON_BITS, np.int64)
+        # One byte for a cell is enough within a task: more than FULL texts are very many.
+        counts = np.zeros(1 << LEVEL_BITS, np.uint8)
         for batch in batches:
             for part in range(0, len(batch), 500):
                 sets = list(shingle_sets(batch.column("text")[part : part + 500], SHINGLE_WORDS))
-                names = np.concatenate(sets) >> np.uint64(64 - COMMON_BITS)
-                cells += np.bincount(names.astype(np.int64), minlength=len(cells))
-        counts = [part.tobytes() for part in np.split(cells, SLICES)]
-        yield pa.record_batch([pa.array(range(SLICES), pa.int32()), pa.array(counts, pa.binary())], ["slice", "counts"])
+                found, texts = np.unique(_level_cells(np.concatenate(sets)), return_counts=True)
+                counts[found] = np.minimum(counts[found] + texts, FULL)
+        packed = [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in np.split(counts, SLICES)]
+        yield pa.record_batch([pa.array(range(SLICES), pa.int32()), pa.array(packed, pa.binary())], ["slice", "counts"])
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(part, np.int64) for part in rows["counts"])
-        return pd.DataFrame({"slice": rows["slice"][:1], "counts": [total.tobytes()]})
+        total = np.zeros(cells, np.int64)
+        for part in rows["counts"]:
+            total += np.frombuffer(pa.decompress(part, cells, "zstd", asbytes=True), np.uint8)
+        return pd.DataFrame({"slice": rows["slice"][:1], "counts": [_level(total).tobytes()]})
 
     schema = "slice int, counts binary"
     slices = documents.select("text").mapInArrow(count, schema).groupBy("slice").applyInPandas(add, schema).collect()
-    cells = np.zeros((SLICES, (1 << COMMON_BITS) // SLICES), np.int64)
+    levels = np.zeros((SLICES, cells), np.uint8)
     for row in slices:
-        cells[row["slice"]] = np.frombuffer(row["counts"], np.int64)
-    cells = cells.ravel()
-    usual = cells.mean()
-    return np.where(cells > usual + 6 * usual**0.5 + 8, cells, 0).astype(np.uint32)
+        levels[row["slice"]] = np.frombuffer(row["counts"], np.uint8)
+    return levels.ravel()
+
+
+def _level_cells(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - LEVEL_BITS)).astype(np.int64)
+
+
+def _level(count: np.ndarray) -> np.ndarray:
+    """A count on a scale of one byte that never falls as counts grow; small counts all differ."""
+    return np.minimum(np.ceil(12 * np.log2(1 + count)), 255).astype(np.uint8)
+
+
+def _common_level(levels: np.ndarray) -> int:
+    """The level from which on a cell holds a common shingle, not just many rare ones."""
+    usual = float(np.bincount(levels, minlength=256) @ (2 ** (np.arange(256) / 12) - 1)) / len(levels)
+    return int(_level(np.array(usual + 6 * usual**0.5 + 8)))
 
 
 def _signature(shingles: np.ndarray) -> int:
@@ -108,14 +125,16 @@ def _parts(shingles: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield count + part, shingles[place == part] if count > 1 else shingles
 
 
-def _profiles(documents: DataFrame, common: np.ndarray) -> DataFrame:
+def _profiles(documents: DataFrame, levels: np.ndarray) -> DataFrame:
     """Each text's set size and name, in a row for each part with its rarest shingles and its point.
 
     A similar part has at least the shared percentage of a part's shingles. So it shares one of
-    the others and one more, whichever order all texts are put in; common shingles come last.
+    the others and one more, whichever order all texts are put in. The rarest come first, since most
+    of them are in no other text and need no comparison.
     The first `rare` keys are ordinary shingles. One row of each text is its `head`.
     """
     schema = "doc_id long, n_shingles long, node long, head boolean, part int, size int, rare int, keys array<long>, point binary"
+    common = _common_level(levels)
     names = [column.split()[0] for column in schema.split(", ")]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.binary()]
 
@@ -130,12 +149,12 @@ def _profiles(documents: DataFrame, common: np.ndarray) -> DataFrame:
                         size = len(shingles)
                         if not size and not head:
                             continue
-                        often = common[(shingles >> np.uint64(64 - COMMON_BITS)).astype(np.int64)]
+                        often = levels[_level_cells(shingles)]
                         length = size - -(-SIMILAR_PERCENT * size // 100) + 1 if size else 0
-                        ordered = (shingles[np.argsort(often, kind="stable")] if often.any() else shingles)[:length]
+                        ordered = shingles[np.argsort(often, kind="stable")[:length]]
                         # Parts of another division have other keys.
                         keys = (ordered + np.uint64(part.bit_length() - 1)).view(np.int64)
-                        rare = min(length, size - np.count_nonzero(often))
+                        rare = min(length, np.count_nonzero(often <= common))
                         rows.append((doc_id, len(whole), node, head, part, size, rare, keys, _point(shingles, GROUPS)))
                         head = False
                 columns = zip(*rows) if rows else [()] * len(names)
@@ -381,7 +400,7 @@ def link_similar(documents: DataFrame, count_links: bool = True) -> DataFrame:
     Repeated rows come back each time, and an empty table gives an empty result.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    profiles = stored(_profiles(texts, _common_shingles(texts)), "profiles")
+    profiles = stored(_profiles(texts, _shingle_levels(texts)), "profiles")
     heads = profiles.where("head").select("doc_id", "n_shingles", "node")
     nodes = heads.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     nodes = stored(nodes.where("doc_id is not null"), "sets-by-name")
